@@ -51,3 +51,9 @@ def is_iso_local_datetime(c: Column | str) -> Column:
     # hour 25.
     parsed = F.when(shaped, col).try_cast("timestamp_ntz")
     return F.coalesce(shaped & parsed.isNotNull(), F.lit(False))
+
+
+def readable_payment_day(c: Column | str) -> Column:
+    """The date part of an ISO payment date, or NULL when it is missing or unreadable."""
+    col = _col(c)
+    return F.when(is_iso_local_datetime(col), col).try_cast("timestamp_ntz").cast("date")

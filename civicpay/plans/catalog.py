@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpay.plans import reports
-from civicpay.sources import tables
+from civicpay.plans import checks, payments, reports
+from civicpay.session import stable_dir
+from civicpay.sources import staged, tables
 
 
 def _roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,155 @@ def monthly_reasons_2022_2023(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_change(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_change_from(_roster(spark, folder), _docs(spark, folder))
+
+
+# Payments over all documents.
+
+def reimbursement_totals_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.reimbursement_totals_by_department(_docs(spark, folder))
+
+
+def monthly_reimbursement_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.monthly_reimbursement_amounts(_docs(spark, folder))
+
+
+def department_monthly_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.department_monthly_reasons(_docs(spark, folder))
+
+
+def top_payees(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.top_payees(_docs(spark, folder))
+
+
+def top_payments_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.top_payments_per_department(_docs(spark, folder))
+
+
+def payment_span_by_payee(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_span_by_payee(_docs(spark, folder))
+
+
+def running_amount_by_payee(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.running_amount_by_payee(_docs(spark, folder))
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.amount_outliers(_docs(spark, folder))
+
+
+def voucher_line_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.voucher_line_profile(_docs(spark, folder))
+
+
+def approx_vouchers_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.approx_vouchers_per_department(_docs(spark, folder))
+
+
+def heavy_hitter_payees(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.heavy_hitter_payees(_docs(spark, folder))
+
+
+def late_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.late_reimbursements(_docs(spark, folder), days=90)
+
+
+def capped_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.capped_reimbursements(_docs(spark, folder), n=20000)
+
+
+# Department profiles and payments against the roster.
+
+def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.department_headcount(_roster(spark, folder))
+
+
+def salary_histogram_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.salary_histogram_by_department(_roster(spark, folder))
+
+
+def salary_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.salary_quantiles_by_department(_roster(spark, folder))
+
+
+def reimbursement_per_head(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reimbursement_per_head(_roster(spark, folder), _docs(spark, folder))
+
+
+def person_reimbursement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.person_reimbursement_totals(_roster(spark, folder), _docs(spark, folder))
+
+
+def reimbursement_to_salary_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reimbursement_to_salary_ratio(_roster(spark, folder), _docs(spark, folder))
+
+
+def pay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Both departmental means, also exported as one CSV file under the work folder."""
+    summary = reports.pay_summary(_roster(spark, folder))
+    staged.export_csv(summary, stable_dir(spark, "pay_summary", folder))
+    return summary
+
+
+# Data checks.
+
+def unmatched_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.unmatched_reimbursements(_roster(spark, folder), _docs(spark, folder))
+
+
+def join_fanout_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.join_fanout_by_key(_roster(spark, folder), _docs(spark, folder))
+
+
+def ambiguous_roster_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.ambiguous_roster_keys(_roster(spark, folder))
+
+
+def payee_name_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.payee_name_near_misses(_roster(spark, folder), _docs(spark, folder))
+
+
+def department_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.department_mismatches(_roster(spark, folder), _docs(spark, folder))
+
+
+def department_fill_from_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.department_fill_from_roster(_roster(spark, folder), _docs(spark, folder))
+
+
+def reload_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.reload_duplicates(_docs(spark, folder))
+
+
+def deduplicated_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.deduplicated_reimbursements(_docs(spark, folder))
+
+
+def duplicate_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_roster_lines(_roster(spark, folder))
+
+
+def amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.amount_anomalies(_docs(spark, folder))
+
+
+def employment_type_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.employment_type_anomalies(_roster(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.column_null_profile({tables.ROSTER: _roster(spark, folder),
+                                       tables.DOCUMENTS: _docs(spark, folder)})
+
+
+# Loads.
+
+def load_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.load_documents(spark, tables.table_path(folder, tables.DOCUMENTS))
+
+
+def load_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.load_roster(spark, tables.table_path(folder, tables.ROSTER))
+
+
+def roster_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.preview_table(load_roster(spark, folder))

@@ -231,3 +231,97 @@ def monthly_change_from(roster: DataFrame, docs: DataFrame) -> DataFrame:
     return (monthly.select("month", "rows", prev.alias("previous_rows"))
                    .withColumn("change", F.col("rows") - F.col("previous_rows"))
                    .orderBy("month"))
+
+
+# ------------------------------------------------------ department profiles
+
+def department_headcount(roster: DataFrame) -> DataFrame:
+    """Roster lines, distinct names, and exact F and P lines per department."""
+    rows = drop_null_keys(roster, ["department"])
+    fpt = F.col("full_or_part_time")
+    out = rows.groupBy("department").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("name").alias("names"),
+        F.count_if(fpt == "F").alias("full_time"),
+        F.count_if(fpt == "P").alias("part_time"))
+    return out.orderBy("department")
+
+
+def salary_histogram_by_department(roster: DataFrame, band: int = 10000) -> DataFrame:
+    """Roster lines per department and salary band (the salary rounded down to ``band``)."""
+    sal = F.col("annual_salary")
+    rows = roster.filter(F.col("department").isNotNull() & sal.isNotNull() & ~F.isnan(sal))
+    start = (F.floor(sal / F.lit(band)) * F.lit(band)).cast("bigint")
+    out = rows.groupBy("department", start.alias("band_start")).agg(F.count(F.lit(1)).alias("lines"))
+    return out.orderBy("department", "band_start")
+
+
+def salary_quantiles_by_department(roster: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of annual salary per department.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per department in
+    each task; its rank error is at most ``lines / accuracy``, and every
+    answer is a salary present in the department.
+    """
+    sal = F.col("annual_salary")
+    rows = roster.filter(F.col("department").isNotNull() & sal.isNotNull() & ~F.isnan(sal))
+    q = F.percentile_approx(sal, [0.1, 0.5, 0.9], accuracy)
+    out = rows.groupBy("department").agg(F.count(F.lit(1)).alias("lines"), q.alias("__q"))
+    return out.select("department", "lines", F.col("__q")[0].alias("p10"),
+                      F.col("__q")[1].alias("p50"), F.col("__q")[2].alias("p90"))
+
+
+# ------------------------------------------------ payments against the roster
+
+def reimbursement_per_head(roster: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each department's total payments divided by its roster lines.
+
+    Both sides are aggregated to one row per department before the join.
+    """
+    heads = (drop_null_keys(roster, ["department"]).groupBy("department")
+             .agg(F.count(F.lit(1)).alias("headcount")))
+    paid = (drop_null_keys(docs, ["department"]).groupBy(F.col("department").alias("__d"))
+            .agg(F.sum(amount_or_zero("amount")).alias("total_amount")))
+    joined = heads.join(paid, heads["department"] == paid["__d"])
+    out = joined.select("department", "headcount", "total_amount",
+                        (F.col("total_amount") / F.col("headcount")).alias("per_head"))
+    return out.orderBy(F.desc("per_head"), "department")
+
+
+def _payee_totals(docs: DataFrame) -> DataFrame:
+    """Documents and total amount per payee key, NULL parts left out."""
+    return (drop_null_keys(docs, list(DOCUMENT_KEYS)).groupBy(*DOCUMENT_KEYS)
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.sum(amount_or_zero("amount")).alias("total_amount")))
+
+
+def person_reimbursement_totals(roster: DataFrame, docs: DataFrame) -> DataFrame:
+    """Payments and total amount per employee, each document counted once.
+
+    Documents are totalled per (payee, department) first, then kept where the
+    key is on the roster; how many roster lines hold it does not matter.
+    """
+    keys = drop_null_keys(roster, list(EMPLOYEE_KEYS)).select(*EMPLOYEE_KEYS).distinct()
+    totals = _payee_totals(docs)
+    joined = totals.join(keys, (totals["vendor_name"] == keys["name"])
+                         & (totals["department"] == keys["department"]), "left_semi")
+    out = joined.select(F.col("vendor_name").alias("name"), "department", "payments", "total_amount")
+    return out.orderBy("name", "department")
+
+
+def reimbursement_to_salary_ratio(roster: DataFrame, docs: DataFrame) -> DataFrame:
+    """Total reimbursement over annual salary, for keys with exactly one salaried line.
+
+    Keys with several positive salaries are ambiguous and left out.
+    """
+    sal = F.col("annual_salary")
+    salaried = drop_null_keys(roster, list(EMPLOYEE_KEYS)).filter(
+        sal.isNotNull() & ~F.isnan(sal) & (sal > 0))
+    single = (salaried.groupBy(*EMPLOYEE_KEYS)
+                      .agg(F.count(F.lit(1)).alias("__n"), F.max(sal).alias("annual_salary"))
+                      .filter(F.col("__n") == 1))
+    totals = _payee_totals(docs)
+    joined = single.join(totals, (single["name"] == totals["vendor_name"])
+                         & (single["department"] == totals["department"]))
+    return joined.select(single["name"], single["department"], "annual_salary", "total_amount",
+                         (F.col("total_amount") / F.col("annual_salary")).alias("ratio"))
