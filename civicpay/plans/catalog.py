@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpay.plans import checks, payments, reports
 from civicpay.session import stable_dir
-from civicpay.sources import staged, tables
+from civicpay.sources import landing, staged, tables
 
 
 def _roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,3 +244,35 @@ def load_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_preview(spark: SparkSession, folder: str) -> DataFrame:
     return staged.preview_table(load_roster(spark, folder))
+
+
+# Landing and staging the feeds.  Written tables go under the work folder,
+# one stable location per input folder, replaced on each run.
+
+def land_reimbursement_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.land_reimbursement_feed(tables.pages(spark, folder),
+                                           stable_dir(spark, "landed_reimbursements", folder))
+
+
+def stage_reimbursements_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.stage_overwrite(spark, tables.pages(spark, folder),
+                                  stable_dir(spark, "staged_reimbursements", folder))
+
+
+def validate_reimbursement_records(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.validate_reimbursement_records(tables.pages(spark, folder),
+                                                  stable_dir(spark, "quarantine", folder))
+
+
+def failed_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.failed_fetches(tables.pages(spark, folder), tables.roster_files(spark, folder))
+
+
+def land_roster_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.land_roster_feed(tables.roster_files(spark, folder),
+                                    stable_dir(spark, "landed_roster", folder))
+
+
+def stage_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.stage_roster(tables.roster_files(spark, folder),
+                                stable_dir(spark, "staged_roster", folder))
