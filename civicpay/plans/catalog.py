@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpay.plans import checks, payments, reports
-from civicpay.session import stable_dir
+from civicpay.plans import checks, identities, payments, reports
+from civicpay.session import stable_dir, work_dir
 from civicpay.sources import landing, staged, tables
 
 
@@ -276,3 +276,11 @@ def land_roster_feed(spark: SparkSession, folder: str) -> DataFrame:
 def stage_roster(spark: SparkSession, folder: str) -> DataFrame:
     return landing.stage_roster(tables.roster_files(spark, folder),
                                 stable_dir(spark, "staged_roster", folder))
+
+
+# Payee identities.
+
+def payee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected name spellings; each round of the component search is checkpointed."""
+    work_dir(spark)
+    return identities.payee_identity_clusters(_docs(spark, folder))
