@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpay.plans import checks, identities, payments, reports
-from civicpay.session import stable_dir, work_dir
+from civicpay.plans import checks, identities, payments, refresh, reports
+from civicpay.session import fresh_dir, stable_dir, work_dir
 from civicpay.sources import landing, staged, tables
 
 
@@ -284,3 +284,11 @@ def payee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected name spellings; each round of the component search is checkpointed."""
     work_dir(spark)
     return identities.payee_identity_clusters(_docs(spark, folder))
+
+
+# The whole reporting job.
+
+def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the eight reports to a new folder under the work folder; one count per report."""
+    return refresh.workforce_refresh(spark, _roster(spark, folder), _docs(spark, folder),
+                                     fresh_dir(spark, "workforce_refresh"))
