@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpay.plans import checks, identities, payments, refresh, reports
+from civicpay.plans import checks, identities, models, payments, refresh, reports
 from civicpay.session import fresh_dir, stable_dir, work_dir
 from civicpay.sources import landing, staged, tables
 
@@ -292,3 +292,13 @@ def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eight reports to a new folder under the work folder; one count per report."""
     return refresh.workforce_refresh(spark, _roster(spark, folder), _docs(spark, folder),
                                      fresh_dir(spark, "workforce_refresh"))
+
+
+# Learned estimates.
+
+def employment_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return models.employment_type_imputation(_roster(spark, folder))
+
+
+def reimbursement_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.reimbursement_volume_forecast(monthly_reasons(spark, folder))
