@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from civicpay.session import work_dir
+
 MAX_ROUNDS = 64
 
 
@@ -60,8 +62,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``edges`` has string or numeric columns ``src`` and ``dst``.  Nodes are
     compared with Spark's ordering of the column type (binary order for
     strings).  Nodes without edges are not in the result; callers add them
-    as their own components.
+    as their own components.  Rounds are checkpointed under the session's
+    shared checkpoint folder (:func:`work_dir`).
     """
+    work_dir(edges.sparkSession)
     current = _oriented(edges).checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()

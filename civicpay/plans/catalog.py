@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicpay.plans import checks, identities, models, payments, refresh, reports
-from civicpay.session import fresh_dir, stable_dir, work_dir
+from civicpay.session import fresh_dir, stable_dir
 from civicpay.sources import landing, staged, tables
 
 
@@ -108,6 +108,10 @@ def department_monthly_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return payments.department_monthly_reasons(_docs(spark, folder))
 
 
+def department_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.department_monthly_trend(_docs(spark, folder))
+
+
 def top_payees(spark: SparkSession, folder: str) -> DataFrame:
     return payments.top_payees(_docs(spark, folder))
 
@@ -282,7 +286,6 @@ def stage_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def payee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected name spellings; each round of the component search is checkpointed."""
-    work_dir(spark)
     return identities.payee_identity_clusters(_docs(spark, folder))
 
 

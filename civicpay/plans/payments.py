@@ -45,6 +45,27 @@ def monthly_reimbursement_amounts(docs: DataFrame) -> DataFrame:
     return out.orderBy("month")
 
 
+def department_monthly_trend(docs: DataFrame, months: int = 3) -> DataFrame:
+    """Payments and amount per department and month, with a trailing mean of the amount.
+
+    ``trailing_mean_amount`` is the mean total over the ``months`` calendar
+    months ending with this one, a month without payments counting 0, so a
+    department's spending can be compared with its recent level.  The window
+    runs over one row per department and month, after the aggregation, so a
+    department holding a third of all documents is a few dozen rows by then.
+    """
+    from pyspark.sql import Window
+    rows = docs.filter(has_payment_date("payment_date") & F.col("department").isNotNull())
+    monthly = rows.groupBy("department", payment_month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(amount_or_zero("amount")).alias("total_amount"))
+    index = (F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int"))
+    recent = Window.partitionBy("department").orderBy("__index").rangeBetween(-(months - 1), 0)
+    out = monthly.withColumn("__index", index).withColumn(
+        "trailing_mean_amount", F.sum("total_amount").over(recent) / F.lit(float(months)))
+    return out.drop("__index").orderBy("department", "month")
+
+
 def department_monthly_reasons(docs: DataFrame) -> DataFrame:
     """Documents per (month, department, description), reasons compared exactly."""
     rows = docs.filter(has_payment_date("payment_date") & F.col("department").isNotNull()
