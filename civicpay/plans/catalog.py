@@ -303,5 +303,9 @@ def employment_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return models.employment_type_imputation(_roster(spark, folder))
 
 
+def imputed_employment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return models.imputed_employment_mix(_roster(spark, folder))
+
+
 def reimbursement_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.reimbursement_volume_forecast(monthly_reasons(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from civicpay.functions.text import nan_to_null
+from civicpay.plans.reports import employment_mix
 
 EMPLOYMENT_TYPES = ("F", "P")
 CATEGORICAL = ("salary_or_hourly", "department", "job_titles")
@@ -82,6 +83,23 @@ def employment_type_imputation(roster: DataFrame) -> DataFrame:
     return predict_employment_type(model, unknown)
 
 
+def impute_employment_type(roster: DataFrame) -> DataFrame:
+    """The roster with every missing or invalid employment type replaced by its prediction."""
+    predicted = employment_type_imputation(roster)
+    filled = predicted.withColumn("full_or_part_time", F.col("predicted_full_or_part_time"))
+    return has_valid_employment_type(roster).unionByName(filled.select(*roster.columns))
+
+
+def imputed_employment_mix(roster: DataFrame) -> DataFrame:
+    """Full-time and part-time shares per department after imputing missing types.
+
+    Every line now counts as F or P, so each department's shares add to 1;
+    compared with the plain mix, it shows how much the unknown lines could
+    move each department's share.
+    """
+    return employment_mix(impute_employment_type(roster))
+
+
 # ---------------------------------------------------------- volume forecast
 
 def reimbursement_volume_forecast(monthly: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:

@@ -90,3 +90,27 @@ def test_forecast_of_tables(spark, folder):
     monthly = catalog.monthly_reasons(spark, data_dir(folder))
     rows = [tuple(r) for r in monthly.collect()]
     _check(catalog.reimbursement_volume_forecast(spark, data_dir(folder)), rows, 3, 12)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_imputed_mix_fills_every_line(spark, folder):
+    path = data_dir(folder)
+    roster = tables.roster(spark, path)
+    filled = models.impute_employment_type(roster)
+    assert filled.count() == roster.count()
+    assert filled.filter(~F.col("full_or_part_time").isin("F", "P")
+                         | F.col("full_or_part_time").isNull()).count() == 0
+    mix = {r["department"]: (r["F"], r["P"]) for r in catalog.imputed_employment_mix(spark, path).collect()}
+    plain = {r["department"] for r in catalog.employment_mix(spark, path).collect()}
+    assert set(mix) >= plain
+    for dept, (f, p) in mix.items():
+        assert f + p == pytest.approx(1.0), dept
+    lines = {r[0]: r[1] for r in roster.filter(F.col("department").isNotNull())
+             .groupBy("department").count().collect()}
+    valid = {r[0]: (r[1], r[2]) for r in models.has_valid_employment_type(roster)
+             .filter(F.col("department").isNotNull()).groupBy("department")
+             .agg(F.count_if(F.col("full_or_part_time") == "F"), F.count(F.lit(1))).collect()}
+    for dept, n in lines.items():
+        known_f, known = valid.get(dept, (0, 0))
+        # Imputed lines can only move the share within what the unknown lines allow.
+        assert known_f / n - 1e-9 <= mix[dept][0] <= (known_f + n - known) / n + 1e-9, dept
