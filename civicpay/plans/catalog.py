@@ -289,6 +289,10 @@ def payee_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identities.payee_identity_clusters(_docs(spark, folder))
 
 
+def payee_identity_review(spark: SparkSession, folder: str) -> DataFrame:
+    return identities.payee_identity_review(_docs(spark, folder))
+
+
 # The whole reporting job.
 
 def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:

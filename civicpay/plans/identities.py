@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from civicpay.functions.money import amount_or_zero
 from civicpay.functions.text import fold
 from civicpay.operators.components import connected_components
 
@@ -48,3 +49,23 @@ def payee_identity_clusters(docs: DataFrame) -> DataFrame:
                              F.coalesce(F.col("component"), F.col("name")).alias("cluster")))
     sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster").select("vendor_name", "cluster", "cluster_size")
+
+
+def payee_identity_review(docs: DataFrame) -> DataFrame:
+    """Each spelling of a cluster with two or more spellings, with what it was paid.
+
+    Per spelling: documents, total amount (NULL and NaN as 0), distinct
+    departments and vouchers, so a reviewer can confirm a candidate identity
+    or split it.  The per-name totals are partial aggregations, so the
+    hottest payee is a single row before it is joined to its cluster.
+    """
+    clusters = payee_identity_clusters(docs).filter(F.col("cluster_size") > 1)
+    per_name = (docs.filter(F.col("vendor_name").isNotNull()).groupBy("vendor_name")
+                    .agg(F.count(F.lit(1)).alias("documents"),
+                         F.sum(amount_or_zero("amount")).alias("total_amount"),
+                         F.count_distinct("department").alias("departments"),
+                         F.count_distinct("voucher_number").alias("vouchers")))
+    out = clusters.join(per_name, "vendor_name").select(
+        "cluster", "cluster_size", "vendor_name", "documents", "total_amount", "departments",
+        "vouchers")
+    return out.orderBy("cluster", F.desc("documents"), "vendor_name")

@@ -91,3 +91,17 @@ def test_clusters_of_tables(spark, folder):
                        [os.path.join(path, "reimbursement_docs.parquet")]).fetchall()
     got = {r[0]: (r[1], r[2]) for r in catalog.payee_identity_clusters(spark, path).collect()}
     assert got == _union_find_clusters(rows)
+
+
+def test_review_of_built_rows(spark):
+    # Made-up payees: two spellings linked by a voucher, one by case only, one alone.
+    rows = [(0, "V1", "10.0", "2023-01-01", "ANNA", "x", "A", None),
+            (1, "V1", "5.5", "2023-01-02", "Anna K", "x", "B", None),
+            (2, "V2", None, "2023-01-03", "Anna K", "x", "B", None),
+            (3, "V3", "NaN", "2023-01-04", "bob", "x", None, None),
+            (4, None, "2.0", "2023-01-05", "BOB ", "x", "C", None),
+            (5, "V4", "7.0", "2023-01-06", "carl", "x", "C", None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS_DDL).withColumn("loaded_at", F.current_timestamp())
+    got = [tuple(r) for r in identities.payee_identity_review(docs).collect()]
+    assert got == [("ANNA", 2, "Anna K", 2, 5.5, 1, 2), ("ANNA", 2, "ANNA", 1, 10.0, 1, 1),
+                   ("BOB ", 2, "BOB ", 1, 2.0, 1, 0), ("BOB ", 2, "bob", 1, 0.0, 0, 1)]
