@@ -20,6 +20,11 @@ def fold(c: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
 
 
+def fold_spaces(c: Column | str) -> Column:
+    """:func:`fold`, with every inner run of white space made one space."""
+    return F.regexp_replace(fold(c), r"(?U)\s+", " ")
+
+
 def null_if_missing_token(c: Column | str) -> Column:
     """NULL when the text is one of the missing-value spellings."""
     col = _col(c)

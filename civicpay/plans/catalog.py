@@ -112,6 +112,10 @@ def department_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return payments.department_monthly_trend(_docs(spark, folder))
 
 
+def reason_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.reason_taxonomy(_docs(spark, folder))
+
+
 def top_payees(spark: SparkSession, folder: str) -> DataFrame:
     return payments.top_payees(_docs(spark, folder))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from civicpay.functions.dates import (has_payment_date, payment_month, payment_timestamp,
                                       readable_payment_day)
 from civicpay.functions.money import amount_or_zero, parse_amount
+from civicpay.functions.text import fold_spaces
 from civicpay.operators.ranking import top_k, top_k_per_group
 from civicpay.operators.windows import running_sum
 
@@ -66,6 +67,28 @@ def department_monthly_trend(docs: DataFrame, months: int = 3) -> DataFrame:
     return out.drop("__index").orderBy("department", "month")
 
 
+def reason_taxonomy(docs: DataFrame) -> DataFrame:
+    """Reimbursement reasons with spellings that differ only in case or white space merged.
+
+    ``reason_key`` is the description trimmed, lower-cased, with inner white
+    space runs made one space; ``reason`` is its most frequent spelling (the
+    smallest on a tie), with the number of spellings and documents it
+    covers.  Documents are counted per exact spelling first, so the most
+    common reason is one row per spelling before the second aggregation.
+    """
+    from pyspark.sql import Window
+    spellings = (docs.filter(F.col("description").isNotNull()).groupBy("description")
+                     .agg(F.count(F.lit(1)).alias("__docs"))
+                     .withColumn("reason_key", fold_spaces("description")))
+    best = Window.partitionBy("reason_key").orderBy(F.desc("__docs"), "description")
+    ranked = spellings.withColumn("__rank", F.row_number().over(best))
+    out = ranked.groupBy("reason_key").agg(
+        F.max(F.when(F.col("__rank") == 1, F.col("description"))).alias("reason"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("__docs").alias("documents"))
+    return out.orderBy(F.desc("documents"), "reason_key")
+
+
 def department_monthly_reasons(docs: DataFrame) -> DataFrame:
     """Documents per (month, department, description), reasons compared exactly."""
     rows = docs.filter(has_payment_date("payment_date") & F.col("department").isNotNull()

@@ -23,7 +23,7 @@ ORDERED = {
     "reimbursement_totals_by_department", "monthly_reimbursement_amounts",
     "department_monthly_reasons", "reimbursement_per_head", "person_reimbursement_totals",
     "top_payees", "department_headcount", "salary_histogram_by_department", "join_fanout_by_key",
-    "department_monthly_trend",
+    "department_monthly_trend", "reason_taxonomy",
 }
 
 SQL = reference_sql()
