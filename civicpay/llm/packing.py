@@ -28,7 +28,7 @@ from civicpay.llm.common import stored, whole_text
 from civicpay.llm.word_ids import tokenizer_path, word_ids
 
 CAPACITY = 2048
-GROUPS = 192
+GROUPS = 128
 TOLERANCE = 5e-4
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
