@@ -21,3 +21,21 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, job)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """Add a row number, unique but not gapless; keep it by writing the result with :func:`stored`."""
+    return frame.withColumn(name, F.monotonically_increasing_id())
+
+
+def join_counted(left: DataFrame, right: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
+    """Join ``right``, which has one row per key and in ``weight`` the key's number of ``left`` rows.
+
+    Keys that hold over a thousandth of all rows are at most a thousand, so their rows are joined
+    by broadcast and stay where they are.  Only the others are shuffled, and none of them is hot.
+    """
+    bound = F.lit(left.count() / 1000)
+    heavy = F.broadcast(right.filter(F.col(weight) > bound))
+    light = right.filter(F.col(weight) <= bound)
+    return left.join(heavy, key).unionByName(
+        left.join(heavy.select(key), key, "left_anti").join(light, key, how))

@@ -6,9 +6,9 @@ row per document, page, query vector or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civicpay.llm import packing, token_files
+from civicpay.llm import exact_copies, near_copies, packing, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as flat token files and return each as the files hold it."""
     return token_files.read_token_files(token_files.write_token_files(_table(spark, folder, "documents")))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that is kept of its group of equal texts."""
+    return exact_copies.mark_copies(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near copies."""
+    docs = _table(spark, folder, "documents").select("doc_id", near_copies.fingerprint().alias("fingerprint"))
+    return near_copies.link_near_copies(docs).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
