@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civicpay.llm import exact_copies, near_copies, packing, token_files
+from civicpay.llm import exact_copies, near_copies, packing, pieces, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,18 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", near_copies.fingerprint().alias("fingerprint"))
     return near_copies.link_near_copies(docs).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of pieces, with digests of their ids and of the text decoded from them."""
+    return pieces.encode_pieces(_table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labelled documents that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, _table(spark, folder, "labels")).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
