@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from civicpay.session import fresh_dir
@@ -39,3 +42,24 @@ def join_counted(left: DataFrame, right: DataFrame, key: str, weight: str, how:
     light = right.filter(F.col(weight) <= bound)
     return left.join(heavy, key).unionByName(
         left.join(heavy.select(key), key, "left_anti").join(light, key, how))
+
+
+def adding(*added: str, needs: tuple[str, ...] = ("doc_id", "text")) -> Callable:
+    """Let a function ``(docs, ...) -> docs and more columns`` take tables with any other columns.
+
+    Inside the function the columns it ``needs`` have these names and all others have names that
+    clash with nothing.  The result has the original names, then the ``added`` columns, which
+    replace existing ones of the same name.
+    """
+    def wrap(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(docs: DataFrame, *args, **settings) -> DataFrame:
+            inside: list[str] = []
+            for i, name in enumerate(docs.columns):
+                known = name.lower() in needs and name.lower() not in inside
+                inside.append(name.lower() if known else f"_c{i}")
+            result = work(docs.toDF(*inside), *args, **settings)
+            return result.select(*(F.col(a).alias(b) for a, b in zip(inside, docs.columns)
+                                   if b.lower() not in added), *added)
+        return run
+    return wrap

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from civicpay.llm.common import join_counted, numbered, stored, whole_text
+from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text
 
 # Bits of the quotient that choose a block of the filter; blocks merge independently.
 BLOCK_BITS = 16
@@ -60,6 +60,7 @@ def repeated_fingerprints(frame: DataFrame) -> DataFrame:
     return filters.groupBy("block").applyInArrow(_merge_block, "fingerprint long, copies long")
 
 
+@adding("keep_id", "group_size", "kept", "text_sha256")
 def mark_copies(docs: DataFrame) -> DataFrame:
     """Add keep_id, group_size, kept and text_sha256 to ``docs`` (doc_id, text and any others).
 
@@ -86,6 +87,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
         (alone | (F.col("_row") == F.col("_keep_row"))).alias("kept"), "text_sha256")
 
 
+@adding()
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, columns unchanged: see :func:`mark_copies`."""
     return mark_copies(docs).filter("kept").select(*docs.columns)

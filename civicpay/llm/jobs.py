@@ -6,9 +6,9 @@ row per document, page, query vector or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from civicpay.llm import exact_copies, near_copies, packing, pieces, token_files, toxicity
+from civicpay.llm import exact_copies, near_copies, packing, pieces, secrets, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,20 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score_toxicity(docs, _table(spark, folder, "labels")).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: their number by format, and all places in order."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda span: span["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind, _, _ in secrets.FORMATS),
+        F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))

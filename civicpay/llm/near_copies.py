@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from civicpay.llm.common import join_counted, numbered, stored, whole_text
+from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text
 from civicpay.operators.components import connected_components
 
 RADIUS = 3
@@ -151,6 +151,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS, crowded: int = CROWDED)
         F.col("fingerprint").alias("src"), F.col("linked").alias("dst")).distinct()
 
 
+@adding("component_id", "kept", needs=("doc_id", "fingerprint"))
 def link_near_copies(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add component_id and kept to ``docs`` (doc_id, fingerprint and any others).
 
@@ -173,11 +174,8 @@ def link_near_copies(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     return marked.select(*docs.columns, "component_id", (F.col("_row") == F.col("_keep_row")).alias("kept"))
 
 
+@adding()
 def drop_near_copies(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group of near copies, columns unchanged."""
-    named = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
-    at = {name: f"c{i}" for i, name in enumerate(docs.columns)}
-    found = link_near_copies(named.select(
-        "*", F.col(at["doc_id"]).alias("doc_id"), F.col(at["text"]).alias("text")
-    ).withColumn("fingerprint", fingerprint(shingle)).drop("text"), radius)
-    return found.filter("kept").select(*named.columns).toDF(*docs.columns)
+    return (link_near_copies(docs.withColumn("fingerprint", fingerprint(shingle)), radius)
+            .filter("kept").select(*docs.columns))

@@ -17,7 +17,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
-from civicpay.llm.common import whole_text
+from civicpay.llm.common import adding, whole_text
 
 WINDOW = 64
 ORDINARY_BYTES = 17408
@@ -149,6 +149,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+@adding("held_out", "score")
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add score and held_out to ``docs``; only labels of rows that are not held out are learnt from.
 

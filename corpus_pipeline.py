@@ -2,27 +2,65 @@
 
 ``STAGES`` lists the stages in order.  Each takes ``(spark, docs, folder)``, works on everything
 the stage before it kept and returns a DataFrame; all but the last return the columns of the
-documents.
+documents.  Every stage's result is written before the next one reads it, so that a lost executor
+costs at most one stage's work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from civicpay.llm import packing
-from civicpay.llm.common import stored
+from civicpay.llm import exact_copies, near_copies, packing, secrets, toxicity
+from civicpay.llm.common import adding, stored
+
+# Documents that score higher are dropped.
+TOXIC = 0.5
+
+
+@adding()
+def _without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return toxicity.score_toxicity(docs, labels).filter(F.col("score") < TOXIC)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that compress like toxic text, as learnt from the labelled ones."""
+    return _without_toxic(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each text."""
+    return exact_copies.drop_copies(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group whose three-word fingerprints differ in at most 3 bits."""
+    return near_copies.drop_near_copies(docs, radius=3, shingle=3)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace secrets in the texts by a mark and keep every document."""
+    masked = secrets.mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
+    """Pack the documents into sequences of 2048 tokens: one row per piece, with its place."""
     return packing.pack_documents(docs)
 
 
-STAGES = [("best-fit packing", pack)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
+    ("secret scan", mask_secrets),
+    ("best-fit packing", pack),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table of ``folder``, each stage written before the next reads it."""
+    """All stages over the documents table of ``folder``."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), "corpus_pipeline")
