@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from civicpay.llm import exact_copies, near_copies, packing, pieces, secrets, token_files, toxicity
+from civicpay.llm import (
+    exact_copies, language_models, near_copies, packing, pieces, secrets, token_files, top_k, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +68,20 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind, _, _ in secrets.FORMATS),
         F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def document_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to those labelled as good, by cross-entropy difference.
+
+    Labels of held-out documents are not used, so that the scores can be judged on them.
+    """
+    good = _table(spark, folder, "labels").filter((F.col("quality") == 1) & ~toxicity.held_out()).select(
+        "doc_id", F.lit(True).alias("is_target")).distinct()
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return language_models.score_likeness(docs).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "n_tokens", "target_loss", "background_loss", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every vector whose id is divisible by 50."""
+    return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
