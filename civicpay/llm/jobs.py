@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicpay.llm import (
-    exact_copies, language_models, near_copies, packing, pieces, secrets, token_files, top_k, toxicity)
+    exact_copies, language_models, main_text, near_copies, packing, pieces, secrets, token_files, top_k,
+    toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,8 @@ def document_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every vector whose id is divisible by 50."""
     return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
