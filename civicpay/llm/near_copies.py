@@ -65,13 +65,18 @@ def fingerprint(shingle: int = SHINGLE) -> Column:
     return hashed(whole_text().cast("binary"))
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits.  NumPy counts the bits of a signed number's absolute value, so go unsigned."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _smallest_reached(prints: np.ndarray, radius: int) -> np.ndarray:
     """For each of a bucket's sorted fingerprints, the smallest one its links lead to."""
     reached = np.arange(len(prints))
     while True:
         before = reached.copy()
         for i in range(0, len(prints), 256):
-            near = np.bitwise_count(prints[i:i + 256, None] ^ prints) <= radius
+            near = _distance(prints[i:i + 256, None], prints) <= radius
             reached[i:i + 256] = np.where(near, before, len(prints)).min(axis=1)
         reached = reached[reached]
         if (reached == before).all():
@@ -91,7 +96,7 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int, crowded: int)
     def link(table, prints, starts, stops):
         sizes = stops - starts
         pairs = starts[sizes == 2]
-        pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= radius]
+        pairs = pairs[_distance(prints[pairs], prints[pairs + 1]) <= radius]
         ends, smallest = [prints[pairs + 1]], [prints[pairs]]
         for i, j in zip(starts[sizes > 2].tolist(), stops[sizes > 2].tolist()):
             found = _smallest_reached(prints[i:j], radius)

@@ -10,6 +10,7 @@ expression.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -23,6 +24,8 @@ FORMATS = [
 ]
 # Long runs of the characters that keys are made of.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,}+)"
+# Shorter ones, which are never reported and so hold few secrets, stand for ordinary text.
+WRITTEN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{2,19}+)(?![A-Za-z0-9+/_=-])"
 # A run is reported if it is this many times likelier as a random string.
 ODDS = 1e6
 # The bound on documents whose words train the model of ordinary text.
@@ -30,6 +33,8 @@ SAMPLE = 2000
 # Key characters lie between these code points.
 FIRST, LAST = ord("+"), ord("z")
 WIDTH = LAST - FIRST + 1
+# How many pairs' worth the overall frequency of a character counts beside what follows another.
+LEAN = 20
 MASK = "[secret]"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
@@ -44,7 +49,7 @@ def _pairs(strings: DataFrame) -> dict[str, int]:
 def train_randomness(docs: DataFrame, sample: int = SAMPLE) -> Column:
     """The log-likelihood ratio of each pair of characters, as a constant array.
 
-    Ordinary samples are the runs of key characters in at most ``sample`` documents, chosen by a
+    Ordinary samples are the shorter runs of key characters in at most ``sample`` documents, chosen by a
     hash of their ids and cleared of strings in a known format.  Random samples are digests in
     base 64 and hexadecimal, as many as documents asked for.
     """
@@ -53,15 +58,20 @@ def train_randomness(docs: DataFrame, sample: int = SAMPLE) -> Column:
         text = F.regexp_replace(text, pattern, " ")
     chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     written = _pairs(chosen.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        text, F.lit("([A-Za-z0-9+/_=-]+)")))).alias("value")))
+        text, F.lit(WRITTEN)))).alias("value")))
     digest = F.sha2(F.col("id").cast("string"), 256)
     drawn = _pairs(docs.sparkSession.range(sample).select(F.explode(F.array(
         digest, F.translate(F.base64(F.unhex(digest)), "=", ""))).alias("value")))
 
     def chances(counts: dict[str, int]) -> dict[tuple[int, int], float]:
+        """Log-probability of b after a; rare a's lean on how usual b is anywhere."""
+        after = Counter()
+        for pair, n in counts.items():
+            after[pair[1]] += n
+        usual = {b: (after[chr(b)] + 0.5) / (after.total() + 0.5 * WIDTH) for b in range(FIRST, LAST + 1)}
         result = {}
         for a in range(FIRST, LAST + 1):
-            row = [counts.get(chr(a) + chr(b), 0) + 0.5 for b in range(FIRST, LAST + 1)]
+            row = [counts.get(chr(a) + chr(b), 0) + LEAN * p for b, p in usual.items()]
             result |= {(a, FIRST + i): math.log(n / sum(row)) for i, n in enumerate(row)}
         return result
 
