@@ -8,6 +8,9 @@ from pyspark.sql import Column, functions as F
 # fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# What the reports read as a number: either side of the point may be left out.
+READABLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -16,11 +19,13 @@ def _col(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Amount text as a double; NULL and NaN give NULL.
 
-    The cast runs under ANSI mode, so text that is not a number (``abc``,
-    ``1,250.00``) fails the job instead of silently becoming NULL.
+    Any other text (``abc``, ``1,250.00``, ``12f``, ``Infinity``) fails the job instead of
+    silently becoming NULL or a number that nobody wrote.
     """
-    value = _col(c).cast("double")
-    return F.when(~F.isnan(value), value)
+    text = F.trim(_col(c).cast("string"))
+    return (F.when(text.isNull() | (F.lower(text) == "nan"), F.lit(None))
+             .when(text.rlike(READABLE_PATTERN), text.cast("double"))
+             .otherwise(F.raise_error(F.concat(F.lit("unreadable amount: "), text))))
 
 
 def amount_or_zero(c: Column | str) -> Column:

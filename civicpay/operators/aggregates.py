@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,30 +47,22 @@ def crosstab_long(df: DataFrame, row: str, col: str, total_label: str = "Total",
                   count_name: str = "count") -> DataFrame:
     """Two-way counts in long form with zero cells and Total margins.
 
-    One aggregation over the input: ``groupBy(row).pivot(...).count()``
-    makes the zero-filled table (one row per row value, one column per
-    column value, both small categorical domains).  The margins are sums over
-    that small table, and ``unpivot`` turns it back into one row per cell.
-    The pivot runs on the hex form of the column value because column names
-    resolve ignoring case and ``F`` and ``f`` must stay apart.  Rows missing
-    either key are left out; no qualifying rows give no rows.
+    One aggregation over the input gives the counts of the pairs that occur.  Every row value
+    also gets a zero for each column value, and a cube over this small table adds cells and
+    margins up.  Rows missing either key are left out; no qualifying rows give no rows.
     """
-    base = drop_null_keys(df, [row, col]).select(row, F.hex(col).alias("__cat"))
-    wide = base.groupBy(row).pivot("__cat").count()
-    values = [c for c in wide.columns if c != row]
-    total = "__total"
-    if not values:
-        return (base.select(row, F.lit(None).cast("string").alias(col),
-                            F.lit(0).cast("bigint").alias(count_name)).limit(0))
-    wide = wide.fillna(0, subset=values)
-    wide = wide.withColumn(total, sum((F.col(f"`{v}`") for v in values), F.lit(0)))
-    sums = [F.sum(F.col(f"`{v}`")).alias(v) for v in values + [total]]
-    totals = wide.agg(*sums).select(F.lit(total_label).alias(row), *[F.col(f"`{v}`") for v in values + [total]])
-    table = wide.unionByName(totals).filter(F.col(total) > 0)
-    long = table.unpivot([row], [F.col(f"`{v}`").alias(v) for v in values + [total]], "__cat", count_name)
-    label = (F.when(F.col("__cat") == total, F.lit(total_label))
-              .otherwise(F.decode(F.unhex("__cat"), "UTF-8")))
-    return long.select(row, label.alias(col), F.col(count_name).cast("bigint").alias(count_name))
+    counts = drop_null_keys(df, [row, col]).groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    values = counts.select(F.collect_set(col)).scalar()
+    zeros = counts.select(row).distinct().select(
+        row, F.explode(values).alias(col), F.lit(0).cast("bigint").alias(count_name))
+    cells = counts.unionByName(zeros).cube(row, col).agg(
+        F.sum(count_name).alias(count_name), F.grouping(row).alias("__all_rows"), F.grouping(col).alias("__all_cols"))
+
+    def label(key: str, total: str) -> Column:
+        return F.when(F.col(total) == 1, F.lit(total_label)).otherwise(F.col(key)).alias(key)
+
+    return cells.filter(F.col(count_name).isNotNull()).select(
+        label(row, "__all_rows"), label(col, "__all_cols"), count_name)
 
 
 def top_groups(df: DataFrame, key: str, value: str) -> DataFrame:

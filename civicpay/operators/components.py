@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from civicpay.session import work_dir
 
-MAX_ROUNDS = 64
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Each undirected edge once as (child, parent) with parent < child; loops dropped."""
@@ -56,7 +54,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return edges.join(roots, "child", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node that has an edge; component = smallest node.
 
     ``edges`` has string or numeric columns ``src`` and ``dst``.  Nodes are
@@ -67,12 +65,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     work_dir(edges.sparkSession)
     current = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
+    while not _is_forest_of_stars(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_forest_of_stars(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
     children = current.select(F.col("child").alias("node"), F.col("parent").alias("component"))
     return children.unionByName(roots).distinct()

@@ -41,7 +41,13 @@ def avg_hourly_rate_by_department(spark: SparkSession, folder: str) -> DataFrame
 
 
 def employee_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.employee_reimbursements(_roster(spark, folder), _docs(spark, folder))
+    """Every roster line with every reimbursement of the same name and department.
+
+    A missing name or department matches a missing one, so lines without either multiply.  The
+    join is stored once, in one place per input folder, for later reports to read.
+    """
+    return staged.materialize(reports.employee_reimbursements(_roster(spark, folder), _docs(spark, folder)),
+                              stable_dir(spark, "employee_reimbursements", folder))
 
 
 def vouchers_per_person(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,11 +249,13 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Loads.
 
 def load_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
-    return staged.load_documents(spark, tables.table_path(folder, tables.DOCUMENTS))
+    """All staged documents; their number and the first five are logged."""
+    return staged.reported_load(staged.load_documents(spark, tables.table_path(folder, tables.DOCUMENTS)), ["_row_id"])
 
 
 def load_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return staged.load_roster(spark, tables.table_path(folder, tables.ROSTER))
+    """The whole staged roster; its number of lines and five of them are logged."""
+    return staged.reported_load(staged.load_roster(spark, tables.table_path(folder, tables.ROSTER)))
 
 
 def roster_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,9 +308,14 @@ def payee_identity_review(spark: SparkSession, folder: str) -> DataFrame:
 # The whole reporting job.
 
 def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the eight reports to a new folder under the work folder; one count per report."""
-    return refresh.workforce_refresh(spark, _roster(spark, folder), _docs(spark, folder),
-                                     fresh_dir(spark, "workforce_refresh"))
+    """Write the eight reports under the work folder; one count per report.
+
+    A run that was stopped goes on where it was; after a finished one a new run starts.
+    """
+    run = staged.current_run(spark, stable_dir(spark, "workforce_refresh", folder))
+    counts = refresh.workforce_refresh(spark, _roster(spark, folder), _docs(spark, folder), run)
+    staged.finish_run(spark, run)
+    return counts
 
 
 # Learned estimates.
@@ -316,4 +329,6 @@ def imputed_employment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reimbursement_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.reimbursement_volume_forecast(monthly_reasons(spark, folder))
+    """Forecasts from the monthly report, which is stored first because the fit reads it twice."""
+    monthly = staged.materialize(monthly_reasons(spark, folder), fresh_dir(spark, "monthly_reasons"))
+    return models.reimbursement_volume_forecast(monthly)

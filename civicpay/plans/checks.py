@@ -97,26 +97,23 @@ def department_fill_from_roster(roster: DataFrame, docs: DataFrame) -> DataFrame
 def _content_groups(docs: DataFrame) -> DataFrame:
     """Documents grouped by content (NULL equal to NULL), with the first stored copy.
 
-    ``min`` over a struct led by ``_row_id`` picks the first copy inside the
-    partial aggregation, so no window or second pass is needed.
+    The aggregates keep fixed-width values where they can, which lets Spark group by hashing.
     """
-    rest = [c for c in docs.columns if c not in CONTENT_COLUMNS]
-    first = F.min(F.struct("_row_id", *[c for c in rest if c != "_row_id"])).alias("__first")
+    rest = [c for c in docs.columns if c not in (*CONTENT_COLUMNS, "_row_id")]
     return docs.groupBy(*CONTENT_COLUMNS).agg(
-        first, F.count(F.lit(1)).alias("copies"), F.max("loaded_at").alias("last_loaded_at"))
+        F.min("_row_id").alias("_row_id"), *(F.min_by(c, "_row_id").alias(c) for c in rest),
+        F.count(F.lit(1)).alias("copies"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def reload_duplicates(docs: DataFrame) -> DataFrame:
     """Content groups stored more than once: first _row_id, copies, latest load time."""
-    groups = _content_groups(docs).filter(F.col("copies") > 1)
-    return groups.select(F.col("__first._row_id").alias("first_row_id"), "copies", "last_loaded_at")
+    groups = _content_groups(docs.select("_row_id", "loaded_at", *CONTENT_COLUMNS)).filter(F.col("copies") > 1)
+    return groups.select(F.col("_row_id").alias("first_row_id"), "copies", "last_loaded_at")
 
 
 def deduplicated_reimbursements(docs: DataFrame) -> DataFrame:
     """The documents with reload copies removed, keeping each content's first stored row."""
-    groups = _content_groups(docs)
-    first = groups.select(*CONTENT_COLUMNS, "__first.*")
-    return first.select(*docs.columns)
+    return _content_groups(docs).select(*docs.columns)
 
 
 def duplicate_roster_lines(roster: DataFrame) -> DataFrame:

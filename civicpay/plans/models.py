@@ -1,7 +1,7 @@
 """Learned estimates over the staged tables: missing employment types and payment volumes.
 
 Both are fitted with Spark: the employment model is a ``pyspark.ml``
-pipeline whose feature indexing and logistic-regression fit are distributed
+pipeline whose logistic-regression fit is a series of distributed
 aggregations, and the volume trend is a closed-form least-squares fit made
 of one grouped aggregation per reason.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
@@ -19,6 +19,8 @@ from civicpay.plans.reports import employment_mix
 
 EMPLOYMENT_TYPES = ("F", "P")
 CATEGORICAL = ("salary_or_hourly", "department", "job_titles")
+# Categories are hashed to this many features, so no list of job titles is gathered anywhere.
+HASHED = 1 << 14
 # Numeric pay columns and the scale that brings each near 1.
 NUMERIC_SCALE = {"typical_hours": 40.0, "annual_salary": 100000.0, "hourly_rate": 50.0}
 
@@ -36,17 +38,14 @@ def _with_features(roster: DataFrame) -> DataFrame:
 
 
 def _pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"__{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"__{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="__categories", numFeatures=HASHED)
     numeric = [f"__{n}" for n in NUMERIC_SCALE] + [f"__has_{n}" for n in NUMERIC_SCALE]
-    assembler = VectorAssembler(inputCols=[f"__{c}_vec" for c in CATEGORICAL] + numeric,
+    assembler = VectorAssembler(inputCols=["__categories", *numeric],
                                 outputCol="__features")
     model = LogisticRegression(featuresCol="__features", labelCol="__label",
                                predictionCol="__prediction", probabilityCol="__probability",
                                rawPredictionCol="__raw", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def has_valid_employment_type(roster: DataFrame) -> DataFrame:
@@ -102,20 +101,24 @@ def imputed_employment_mix(roster: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- volume forecast
 
-def reimbursement_volume_forecast(monthly: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def reimbursement_volume_forecast(monthly: DataFrame, horizon: int = 3,
+                                  history: int | None = None) -> DataFrame:
     """Next ``horizon`` months' payment count per reason from a linear trend.
 
     ``monthly`` holds (month ``yyyy-MM``, description, count).  For each
-    reason a least-squares line is fitted to its counts over the last
-    ``history`` months of the whole series, a month without payments
+    reason a least-squares line is fitted to its counts over all
+    months from the first to the last of the series (or the last ``history``), a month without payments
     counting 0, and extended forward; forecasts below 0 are 0.  Months
     without payments need no rows: they add to the sums only through the
     fixed month positions, so the fit is one grouped aggregation.
     """
-    last = monthly.agg(F.max("month")).first()[0]
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
     schema = "description string, month string, horizon int, forecast double, trend double"
     if last is None:
         return monthly.sparkSession.createDataFrame([], schema)
+    if history is None:
+        months = [int(m[:-3]) * 12 + int(m[-2:]) for m in (first, last)]
+        history = max(months[1] - months[0] + 1, 2)
     end = F.to_date(F.lit(f"{last}-01"))
     t = F.months_between(F.to_date(F.concat(F.col("month"), F.lit("-01"))), end).cast("int")
     recent = monthly.withColumn("__t", t).filter(F.col("__t") > -history)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,17 +57,8 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder for ``job`` that stays the same across restarts for ``key``."""
-    safe = "".join(ch if ch.isalnum() else "_" for ch in key)[-80:]
-    return f"{work_dir(spark)}/civicpay/{job}/{safe}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be checked on this machine."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+    name = hashlib.sha256(key.rstrip("/").encode()).hexdigest()
+    return f"{work_dir(spark)}/civicpay/{job}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -106,7 +97,3 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         # The marker was already written by an earlier attempt; keep it and
         # drop the copy this call made.
         fs.delete(tmp, False)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -83,13 +83,15 @@ def test_forecast_of_built_series(spark):
     df = spark.createDataFrame(rows, "month string, description string, count bigint")
     _check(models.reimbursement_volume_forecast(df, horizon=3, history=12), rows, 3, 12)
     _check(models.reimbursement_volume_forecast(df, horizon=2, history=4), rows, 2, 4)
+    _check(models.reimbursement_volume_forecast(df), rows, 3, 16)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_forecast_of_tables(spark, folder):
     monthly = catalog.monthly_reasons(spark, data_dir(folder))
     rows = [tuple(r) for r in monthly.collect()]
-    _check(catalog.reimbursement_volume_forecast(spark, data_dir(folder)), rows, 3, 12)
+    first, last = (int(m[:4]) * 12 + int(m[5:]) for m in (min(rows)[0], max(rows)[0]))
+    _check(catalog.reimbursement_volume_forecast(spark, data_dir(folder)), rows, 3, last - first + 1)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
