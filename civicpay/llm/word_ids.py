@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -22,6 +22,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MOST_WORDS = 1_000_000
 # Longer words are rare and may be very large, so they are not kept.
 LONGEST_WORD = 64
+# Text that is held as words at a time; these take some ten times its memory.
+CHARS_AT_ONCE = 1_000_000
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -47,7 +49,7 @@ class WordIds:
         self._by_word = (parts["normalizer"] is None and splitter.get("type") == "ByteLevel"
                          and splitter.get("use_regex") and not splitter.get("add_prefix_space"))
         self.largest = max(self._tokenizer.get_vocab_size(with_added_tokens=True) - 1, 0)
-        self._split = regex.compile(WORDS).findall
+        self._split = regex.compile(WORDS)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -58,16 +60,32 @@ class WordIds:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         if not self._by_word:
             return self._encode(texts)
-        split = [self._split(text) for text in texts]
+        found, block, size = [], [], 0
+        for text in texts:
+            if size + len(text) > CHARS_AT_ONCE:
+                found += self._look_up(block)
+                block, size = [], 0
+            if len(text) > CHARS_AT_ONCE:  # word by word, in parts
+                words = (match[0] for match in self._split.finditer(text))
+                found.append(b"".join(self._look_up([part])[0] for part in iter(
+                    lambda: list(islice(words, CHARS_AT_ONCE // 8)), [])))
+            else:
+                block.append(self._split.findall(text))
+                size += len(text)
+        return found + self._look_up(block)
+
+    def _look_up(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts given as words; new words go to the library together."""
         known = self._known
-        if len(known) > MOST_WORDS:
-            known.clear()
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._encode(new)))
-        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        new = list(set(chain.from_iterable(texts)).difference(known))
+        if new:
+            known.update(zip(new, self._encode(new)))
+        found = [b"".join(map(known.__getitem__, words)) for words in texts]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del known[word]
+        if len(known) > MOST_WORDS:
+            known.clear()
         return found
 
 
