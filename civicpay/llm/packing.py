@@ -248,7 +248,7 @@ def cut_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
         encoder, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(x.as_py() for x in batch.column(1))):
                 ids += end
                 stops = range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)
                 start = 0

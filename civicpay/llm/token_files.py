@@ -52,7 +52,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, shard: int,
     with system.open_output_stream(f"{name}.{attempt}.tokens") as out:
         for batch in batches:
             doc_ids += [NO_ID if x is None else x for x in batch.column(0).to_pylist()]
-            for ids in encoder.encode(batch.column(1).to_pylist()):
+            for ids in encoder.encode(x.as_py() for x in batch.column(1)):
                 ids = np.frombuffer(ids + end, "<u4")
                 lengths.append(len(ids))
                 out.write(ids.astype(kind).tobytes())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -19,7 +20,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The split pattern of byte-level BPE; concatenated matches give back the text.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words kept in memory before the cache starts anew; some 200 bytes each.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 # Longer words are rare and may be very large, so they are not kept.
 LONGEST_WORD = 64
 # Text that is held as words at a time; these take some ten times its memory.
@@ -56,23 +57,24 @@ class WordIds:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text in turn, packed as little-endian unsigned 32-bit integers."""
         if not self._by_word:
-            return self._encode(texts)
-        found, block, size = [], [], 0
+            yield from (self._encode([text])[0] for text in texts)
+            return
+        block, size = [], 0
         for text in texts:
             if size + len(text) > CHARS_AT_ONCE:
-                found += self._look_up(block)
+                yield from self._look_up(block)
                 block, size = [], 0
             if len(text) > CHARS_AT_ONCE:  # word by word, in parts
                 words = (match[0] for match in self._split.finditer(text))
-                found.append(b"".join(self._look_up([part])[0] for part in iter(
-                    lambda: list(islice(words, CHARS_AT_ONCE // 8)), [])))
+                yield b"".join(self._look_up([part])[0] for part in iter(
+                    lambda: list(islice(words, CHARS_AT_ONCE // 8)), []))
             else:
                 block.append(self._split.findall(text))
                 size += len(text)
-        return found + self._look_up(block)
+        yield from self._look_up(block)
 
     def _look_up(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts given as words; new words go to the library together."""
