@@ -35,8 +35,7 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 class WordIds:
     """Encodes texts to the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
 
-    Strings of special tokens inside a text count as ordinary text, so that a document cannot
-    forge an end mark.
+    As there, a string of an added token inside a text, such as an end mark, becomes that token.
     """
 
     def __init__(self, path: str):
@@ -44,19 +43,31 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         parts = json.loads(self._tokenizer.to_str())
         splitter = parts["pre_tokenizer"] or {}
-        self._by_word = (parts["normalizer"] is None and splitter.get("type") == "ByteLevel"
+        added = parts["added_tokens"]
+        self._by_word = (parts["normalizer"] is None and not any(
+            x[rule] for x in added for rule in ("single_word", "lstrip", "rstrip")) and splitter.get("type") == "ByteLevel"
                          and splitter.get("use_regex") and not splitter.get("add_prefix_space"))
         self.largest = max(self._tokenizer.get_vocab_size(with_added_tokens=True) - 1, 0)
         self._split = regex.compile(WORDS)
+        # The library cuts texts at added tokens, the longest first, before it looks for words.
+        marks = sorted((x["content"] for x in added), key=len, reverse=True)
+        self._marks = regex.compile(f"({'|'.join(map(regex.escape, marks)) or '(?!)'})")
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _words(self, text: str) -> Iterator[str]:
+        """The words of a text in turn, with each added token as one word."""
+        for i, part in enumerate(self._marks.split(text)):
+            if i % 2:
+                yield part
+            else:
+                yield from (match[0] for match in self._split.finditer(part))
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text in turn, packed as little-endian unsigned 32-bit integers."""
         if not self._by_word:
@@ -68,11 +79,11 @@ class WordIds:
                 yield from self._look_up(block)
                 block, size = [], 0
             if len(text) > CHARS_AT_ONCE:  # word by word, in parts
-                words = (match[0] for match in self._split.finditer(text))
+                words = self._words(text)
                 yield b"".join(self._look_up([part])[0] for part in iter(
                     lambda: list(islice(words, CHARS_AT_ONCE // 8)), []))
             else:
-                block.append(self._split.findall(text))
+                block.append(list(self._words(text)) if self._marks.search(text) else self._split.findall(text))
                 size += len(text)
         yield from self._look_up(block)
 

@@ -17,13 +17,13 @@ ROWS = [(5, "A first text.\n\n  Two  blanks."), (1, None), (2, ""), (3, "日本
 
 def reference_ids(text):
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer_path()).encode(text or "", add_special_tokens=False).ids
 
 
 def test_word_by_word_ids_equal_whole_text_ids():
     texts = [text or "" for _, text in ROWS]
+    texts += ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "end.<|endoftext|>'s  <|endoftext|>  \n x", "<|endoftext|"]
+    texts.append("many words <|endoftext|>  " * 50_000)
     for text, ids in zip(texts, word_ids(tokenizer_path()).encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == reference_ids(text)
 
