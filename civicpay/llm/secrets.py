@@ -3,7 +3,8 @@
 Passwords and tokens after their names, cloud access keys and long hexadecimal digests are found
 by their form.  Any other long run of key characters is judged by two first-order Markov models
 over characters: one of random strings, one of the words and identifiers that people write.  The
-run counts as a secret if the first explains it far better.  Everything here is a Spark SQL
+run counts as a secret if the first explains some stretch of it far better, so a name or path in
+front of a key does not hide it.  Everything here is a Spark SQL
 expression.
 """
 
@@ -26,7 +27,7 @@ FORMATS = [
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,}+)"
 # Shorter ones, which are never reported and so hold few secrets, stand for ordinary text.
 WRITTEN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{2,19}+)(?![A-Za-z0-9+/_=-])"
-# A run is reported if it is this many times likelier as a random string.
+# A run is reported if a stretch of it is this many times likelier as a random string.
 ODDS = 1e6
 # The bound on documents whose words train the model of ordinary text.
 SAMPLE = 2000
@@ -125,8 +126,14 @@ def find_secrets(docs: DataFrame, sample: int = SAMPLE, odds: float = ODDS) -> D
     def is_random(span: Column) -> Column:
         value = span["value"]
         places = F.sequence(F.lit(1), F.length(value) - 1)
-        ratio = F.aggregate(places, F.lit(0.0), lambda total, i: total + F.get(
-            ratios, code(value, i) * WIDTH + code(value, i + 1)))
+
+        def step(state: Column, i: Column) -> Column:
+            """The best sum of a stretch that ends here, and of any so far."""
+            here = F.greatest(state["here"], F.lit(0.0)) + F.get(ratios, code(value, i) * WIDTH + code(value, i + 1))
+            return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"))
+
+        ratio = F.aggregate(places, F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best")), step,
+                            lambda state: state["best"])
         return (value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (ratio > math.log(odds))
                 & ~F.exists("_known", lambda known: (known["start"] < span["end"]) & (known["end"] > span["start"])))
 
