@@ -22,10 +22,14 @@ def payment_timestamp(c: Column | str) -> Column:
     """The text as a TIMESTAMP_NTZ; NULL or empty gives NULL.
 
     A timestamp without a zone keeps the written wall-clock value whatever the
-    session time zone.  Under ANSI mode text that is not a date fails the job.
+    session time zone.  Text that is not a whole ISO date (``2022``, ``soon``,
+    month 13) fails the job instead of being guessed.
     """
     col = _col(c)
-    return F.when(has_payment_date(col), col).cast("timestamp_ntz")
+    text = (F.when(~has_payment_date(col), F.lit(None))
+             .when(col.rlike(ISO_LOCAL_PATTERN), col)
+             .otherwise(F.raise_error(F.concat(F.lit("unreadable payment date: "), col))))
+    return text.cast("timestamp_ntz")
 
 
 def payment_day(c: Column | str) -> Column:

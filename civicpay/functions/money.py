@@ -39,10 +39,13 @@ def is_decimal_text(c: Column | str) -> Column:
 
 
 def amount_kind(c: Column | str) -> Column:
-    """Classify an amount text: missing, nan, zero, negative, unreadable, or NULL if fine."""
+    """Classify an amount text: missing, nan, zero, negative, unreadable, or NULL if fine.
+
+    Unreadable is what :func:`parse_amount` fails on.
+    """
     text = _col(c)
     trimmed = F.trim(text)
-    number = F.when(is_decimal_text(trimmed), trimmed).try_cast("double")
+    number = F.when(trimmed.rlike(READABLE_PATTERN), trimmed).try_cast("double")
     return (F.when(text.isNull(), F.lit("missing"))
              .when(F.lower(trimmed) == "nan", F.lit("nan"))
              .when(number.isNull(), F.lit("unreadable"))

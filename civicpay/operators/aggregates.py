@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,11 +68,12 @@ def crosstab_long(df: DataFrame, row: str, col: str, total_label: str = "Total",
 def top_groups(df: DataFrame, key: str, value: str) -> DataFrame:
     """Rows whose ``value`` equals the largest value; ties kept, NULLs skipped.
 
-    The maximum is an uncorrelated scalar subquery, evaluated once.
+    ``df`` has one row per group, so ranking it in one window is cheap.  Each value is computed
+    once: doubles summed twice, in another order, need not be equal.
     """
-    present = df.filter(F.col(value).isNotNull())
-    best = present.select(F.max(value)).scalar()
-    return present.filter(F.col(value) == best).orderBy(key)
+    ranked = df.filter(F.col(value).isNotNull()).withColumn(
+        "__rank", F.rank().over(Window.orderBy(F.desc(value))))
+    return ranked.filter(F.col("__rank") == 1).drop("__rank").orderBy(key)
 
 
 def max_value(df: DataFrame, value: str) -> DataFrame:

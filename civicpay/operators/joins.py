@@ -44,6 +44,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     return joined.select(*cols)
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Row count per key combination (NULL a value of its own)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+def join_common_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     how: str = "inner") -> DataFrame:
+    """Join ``right``, which has one row per key, without moving left rows of common keys.
+
+    A key is common if it holds over a thousandth of the left rows.  There are at most a thousand
+    such keys, so their right rows are broadcast and the left rows stay in the tasks that read
+    them; so do left rows without a key, which match nothing.  Only the other left rows are
+    shuffled, and no key is hot among them.  ``how`` is inner or left.
+    """
+    size = left.select(F.count(F.lit(1))).scalar()
+    common = (left.groupBy(F.col(left_key).alias("__common"))
+                  .agg((F.count(F.lit(1)) * 1000 > size).alias("__many"))
+                  .filter(F.col("__many") | F.col("__common").isNull()).select("__common"))
+    answers = common.join(right, F.col("__common") == F.col(right_key), how)
+    is_common = F.col(left_key).eqNullSafe(F.col("__common"))
+    stay = left.join(F.broadcast(answers), is_common).drop("__common")
+    move = left.join(F.broadcast(common), is_common, "left_anti")
+    return stay.unionByName(move.join(right, F.col(left_key) == F.col(right_key), how))

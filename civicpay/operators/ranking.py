@@ -29,13 +29,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_name, F.row_number().over(w))
               .filter(F.col(rank_name) <= k))
-
-
-def sort_by_value(df: DataFrame, value: str, key: str) -> DataFrame:
-    """Ascending by ``value`` with NULLs last, ties broken by ``key``."""
-    return df.orderBy(F.asc_nulls_last(value), F.asc(key))
-
-
-def first_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The ``n`` first rows in ``order`` (a preview or a cap)."""
-    return df.orderBy(*order).limit(n)

@@ -1,4 +1,4 @@
-"""Window operators: stacked-chart offsets, partition maxima, skew-safe running sums."""
+"""Window operators: stacked-chart offsets, partition maxima, skew-safe running sums, repeated rows."""
 
 from __future__ import annotations
 
@@ -25,7 +25,18 @@ def partition_max(df: DataFrame, group: str, value: str, name: str) -> DataFrame
     return df.withColumn(name, F.max(value).over(Window.partitionBy(group)))
 
 
-def running_sum(df: DataFrame, partition: Sequence[str], order: Sequence[str], value: str,
+def repeat_rows(df: DataFrame, times: str, position: str, block: int = 10000) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered 0, 1, ... in ``position``.
+
+    The numbers are made in blocks, so that a row repeated very often needs no large array.
+    """
+    last = F.col(times) - 1
+    blocks = df.filter(F.col(times) > 0).withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(block).cast("long"))))
+    return blocks.withColumn(position, F.explode(F.sequence(
+        F.col("__from"), F.least(F.col("__from") + block - 1, last)))).drop("__from")
+
+
+def running_sum(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], value: str,
                 name: str, chunk: Sequence[Column]) -> DataFrame:
     """Running total of ``value`` within ``partition`` in ``order``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpay.plans import checks, identities, models, payments, refresh, reports
+from civicpay.plans import checks, feed_reports, identities, models, payments, refresh, reports, roster_loads
 from civicpay.session import fresh_dir, stable_dir
 from civicpay.sources import landing, staged, tables
 
@@ -22,6 +22,10 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return tables.documents(spark, folder)
 
 
+def _loads(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.roster_loads(spark, folder)
+
+
 # The eight reports.
 
 def top_reimbursements(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +100,10 @@ def monthly_reasons_2022_2023(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_reasons_between(monthly_reasons(spark, folder), "2022-01", "2023-12")
 
 
+def monthly_reasons_by_load_date(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_reasons_by_load_date(_roster(spark, folder), _docs(spark, folder))
+
+
 def monthly_change(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_change_from(_roster(spark, folder), _docs(spark, folder))
 
@@ -142,6 +150,10 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return payments.amount_outliers(_docs(spark, folder))
 
 
+def suspected_double_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.suspected_double_payments(_docs(spark, folder), days=30)
+
+
 def voucher_line_profile(spark: SparkSession, folder: str) -> DataFrame:
     return payments.voucher_line_profile(_docs(spark, folder))
 
@@ -305,6 +317,24 @@ def payee_identity_review(spark: SparkSession, folder: str) -> DataFrame:
     return identities.payee_identity_review(_docs(spark, folder))
 
 
+def match_payees_to_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return identities.match_payees_to_employees(_roster(spark, folder), _docs(spark, folder))
+
+
+# The roster over time.
+
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_loads.roster_history(_loads(spark, folder))
+
+
+def roster_changes_between_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_loads.roster_changes_between_loads(_loads(spark, folder))
+
+
+def payments_outside_employment(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_loads.payments_outside_employment(_docs(spark, folder), _loads(spark, folder))
+
+
 # The whole reporting job.
 
 def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +348,14 @@ def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def feeds_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """From the raw responses of both feeds to the eight reports; one count per written table."""
+    run = staged.current_run(spark, stable_dir(spark, "feeds_to_reports", folder))
+    counts = feed_reports.feeds_to_reports(spark, tables.pages(spark, folder), tables.roster_files(spark, folder), run)
+    staged.finish_run(spark, run)
+    return counts
+
+
 # Learned estimates.
 
 def employment_type_imputation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Payee identities: which name spellings in the documents belong to one payee.
+"""Payee identities: which name spellings belong to one payee, and which employee a payee is.
 
 Names are linked when they share a voucher or are equal after trimming and
 case folding.  A voucher (or a folded name) shared by n spellings is linked
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from civicpay.functions.money import amount_or_zero
 from civicpay.functions.text import fold
 from civicpay.operators.components import connected_components
+from civicpay.operators.joins import join_common_keys
 
 
 def _star_edges(pairs: DataFrame) -> DataFrame:
@@ -69,3 +70,33 @@ def payee_identity_review(docs: DataFrame) -> DataFrame:
         "cluster", "cluster_size", "vendor_name", "documents", "total_amount", "departments",
         "vouchers")
     return out.orderBy("cluster", F.desc("documents"), "vendor_name")
+
+
+def match_payees_to_employees(roster: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every document with the employee it was paid to, as far as name and department tell.
+
+    An employee is a folded name (outer white space and case ignored) with a department.
+    ``match`` says how the document was matched:
+
+    * ``department``: its payee and department are an employee;
+    * ``name``: they are not, but only one employee has the payee's name;
+    * ``ambiguous``: several employees have it;
+    * ``none``: nobody has it, or the document names no payee.
+
+    The roster is reduced to one row per folded name with the name's departments, of which a city
+    has a few dozen.  Documents of common payees meet it by broadcast and are not shuffled.
+    """
+    employees = (roster.filter(F.col("name").isNotNull() & F.col("department").isNotNull())
+                       .groupBy(fold("name").alias("__name"))
+                       .agg(F.collect_set("department").alias("__departments")))
+    paid = docs.select("_row_id", fold("vendor_name").alias("__payee"), F.col("department").alias("__paid_for"))
+    met = join_common_keys(paid, employees, "__payee", "__name", "left")
+    match = (F.when(F.array_contains("__departments", F.col("__paid_for")), "department")
+              .when(F.size("__departments") == 1, "name")
+              .when(F.size("__departments") > 1, "ambiguous")
+              .otherwise("none"))
+    department = (F.when(F.col("match") == "department", F.col("__paid_for"))
+                   .when(F.col("match") == "name", F.col("__departments")[0]))
+    return met.withColumn("match", match).select(
+        "_row_id", "match", F.when(department.isNotNull(), F.col("__payee")).alias("employee"),
+        department.alias("department"))

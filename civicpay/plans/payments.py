@@ -16,14 +16,15 @@ hot payee in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from civicpay.functions.dates import (has_payment_date, payment_month, payment_timestamp,
+from civicpay.functions.dates import (has_payment_date, payment_day, payment_month, payment_timestamp,
                                       readable_payment_day)
 from civicpay.functions.money import amount_or_zero, parse_amount
 from civicpay.functions.text import fold_spaces
 from civicpay.operators.ranking import top_k, top_k_per_group
 from civicpay.operators.windows import running_sum
+from civicpay.plans.checks import deduplicated_reimbursements
 
 PAYEE = ("vendor_name", "department")
 
@@ -55,7 +56,6 @@ def department_monthly_trend(docs: DataFrame, months: int = 3) -> DataFrame:
     runs over one row per department and month, after the aggregation, so a
     department holding a third of all documents is a few dozen rows by then.
     """
-    from pyspark.sql import Window
     rows = docs.filter(has_payment_date("payment_date") & F.col("department").isNotNull())
     monthly = rows.groupBy("department", payment_month("payment_date").alias("month")).agg(
         F.count(F.lit(1)).alias("payments"),
@@ -76,7 +76,6 @@ def reason_taxonomy(docs: DataFrame) -> DataFrame:
     covers.  Documents are counted per exact spelling first, so the most
     common reason is one row per spelling before the second aggregation.
     """
-    from pyspark.sql import Window
     spellings = (docs.filter(F.col("description").isNotNull()).groupBy("description")
                      .agg(F.count(F.lit(1)).alias("__docs"))
                      .withColumn("reason_key", fold_spaces("description")))
@@ -178,6 +177,62 @@ def amount_outliers(docs: DataFrame, factor: float = 10.0) -> DataFrame:
                           (F.col("amount") / F.col("median")).alias("ratio"))
 
 
+def _last_other(row: Column, before: Column, window) -> Column:
+    """The latest earlier row under another voucher, for rows in the order of ``window``.
+
+    Rows under one voucher that follow each other form a run.  The row in ``before``, if under
+    another voucher than ``row``, ends the run before; the rest of a run carries it on.
+    """
+    ends = F.when(before["voucher_number"] != row["voucher_number"], before)
+    return F.last(ends, ignorenulls=True).over(window)
+
+
+def suspected_double_payments(docs: DataFrame, days: int = 30, block_bits: int = 20) -> DataFrame:
+    """Payments that repeat one made at most ``days`` days earlier under another voucher.
+
+    Payments are alike if payee, reason and amount are equal; copies stored by reloads are left
+    out first.  ``earlier_row_id`` is the latest payment repeated.  No pairs are formed: an ordered
+    scan carries the latest payment and the latest one under another voucher.
+
+    A payee may get the same amount for the same reason very often, so the scan runs within a day
+    and a block of ``2**block_bits`` row ids.  A second scan over one row per block tells each
+    block what came before it.
+    """
+    amount = parse_amount("amount")
+    alike = ["vendor_name", "description", "amount"]
+    rows = (deduplicated_reimbursements(docs)
+            .filter(F.col("vendor_name").isNotNull() & F.col("description").isNotNull()
+                    & F.col("voucher_number").isNotNull() & has_payment_date("payment_date"))
+            .select("vendor_name", "description", amount.alias("amount"), F.struct(
+                payment_day("payment_date").alias("payment_day"), "_row_id", "voucher_number").alias("__row"))
+            .filter(F.col("amount") > 0))
+    block = ["__day", "__block"]
+    rows = rows.select("*", F.col("__row.payment_day").alias("__day"),
+                       F.shiftright("__row._row_id", block_bits).alias("__block"))
+    row = F.col("__row")
+    in_block = Window.partitionBy(*alike, *block).orderBy("__row")
+    scanned = (rows.withColumn("__before", F.lag("__row").over(in_block))
+                   .withColumn("__other", _last_other(row, F.col("__before"), in_block)))
+
+    # Of each block the last row and the last one under another voucher, which may lie further back.
+    in_order = Window.partitionBy(*alike).orderBy(*block)
+    blocks = (scanned.groupBy(*alike, *block)
+                     .agg(F.max("__row").alias("__last"), F.max_by("__other", "__row").alias("__last_other"))
+                     .withColumn("__before", F.lag("__last").over(in_order)))
+    ends = F.when(F.col("__last_other").isNotNull(), F.col("__last_other")).when(
+        F.col("__before.voucher_number") != F.col("__last.voucher_number"), F.col("__before"))
+    earlier = (blocks.withColumn("__carried", F.last(ends, ignorenulls=True).over(in_order))
+                     .select(*alike, *block, F.col("__before").alias("__latest"),
+                             F.lag("__carried").over(in_order).alias("__latest_other")))
+    found = scanned.drop("__before").join(earlier, [*alike, *block]).withColumn("__earlier", F.coalesce(
+        "__other",
+        F.when(F.col("__latest.voucher_number") != row["voucher_number"], F.col("__latest")),
+        "__latest_other"))
+    return found.filter(F.datediff("__day", "__earlier.payment_day") <= days).select(
+        "__row._row_id", "vendor_name", "description", "amount", "__row.payment_day",
+        F.col("__earlier._row_id").alias("earlier_row_id"))
+
+
 def voucher_line_profile(docs: DataFrame) -> DataFrame:
     """Vouchers on several documents, with their distinct payees and departments."""
     rows = docs.filter(F.col("voucher_number").isNotNull())

@@ -17,7 +17,9 @@ materialized join instead, as the refresh job does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import datetime
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from civicpay.functions.dates import has_payment_date, payment_month
 from civicpay.functions.money import amount_or_zero
@@ -164,6 +166,32 @@ def monthly_reasons_from(roster: DataFrame, docs: DataFrame) -> DataFrame:
     return out.orderBy("month", F.desc("count"), "description")
 
 
+def monthly_reasons_by_load_date(roster: DataFrame, docs: DataFrame) -> DataFrame:
+    """The monthly reason counts along a second axis: the day on which documents were loaded.
+
+    For each month, reason and load day that occur: ``added``, the joined rows loaded on that day,
+    and ``count``, those loaded up to then.  Late documents change months already reported; this
+    table gives every figure as it stood (:func:`monthly_reasons_on`) and what was added since.
+    The running totals run over one row per month, reason and load day.
+    """
+    kept = docs.filter(has_payment_date("payment_date") & F.col("description").isNotNull())
+    loaded = F.col("loaded_at").cast("timestamp_ntz").cast("date").alias("load_date")
+    per_key = (kept.groupBy(*DOCUMENT_KEYS, "payment_date", "description", loaded)
+                   .agg(F.count(F.lit(1)).alias("__docs")))
+    added = (_joined_counts(roster, per_key)
+             .groupBy(payment_month("payment_date").alias("month"), "description", "load_date")
+             .agg(F.sum("__rows").cast("bigint").alias("added")))
+    so_far = Window.partitionBy("month", "description").orderBy("load_date")
+    return added.withColumn("count", F.sum("added").over(so_far))
+
+
+def monthly_reasons_on(by_load_date: DataFrame, day: datetime.date) -> DataFrame:
+    """The monthly reason counts as they stood at the end of ``day``."""
+    known = by_load_date.filter(F.col("load_date") <= F.lit(day))
+    return (known.groupBy("month", "description").agg(F.max("count").alias("count"))
+                 .orderBy("month", F.desc("count"), "description"))
+
+
 def monthly_reasons_of(joined: DataFrame) -> DataFrame:
     """Joined rows per (month, description) over a materialized join."""
     kept = joined.filter(has_payment_date("payment_date") & F.col("description").isNotNull())
@@ -225,7 +253,6 @@ def monthly_change_from(roster: DataFrame, docs: DataFrame) -> DataFrame:
     ``previous_rows`` is the latest earlier month that occurs; gaps are
     skipped.  The window runs over one row per month.
     """
-    from pyspark.sql import Window
     monthly = monthly_rows_from(roster, docs)
     prev = F.lag("rows").over(Window.orderBy("month"))
     return (monthly.select("month", "rows", prev.alias("previous_rows"))

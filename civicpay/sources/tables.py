@@ -1,4 +1,4 @@
-"""The four tables and where they live.
+"""The five tables and where they live.
 
 A data folder holds one Parquet table per name: ``<folder>/<name>.parquet``.
 Paths always come from the caller.
@@ -12,6 +12,7 @@ DOCUMENTS = "reimbursement_docs"
 ROSTER = "roster"
 PAGES = "reimbursement_pages"
 ROSTER_FILES = "roster_files"
+ROSTER_LOADS = "roster_snapshots"
 
 DOCUMENT_COLUMNS = ("_row_id", "voucher_number", "amount", "payment_date", "vendor_name",
                     "description", "department", "loaded_at")
@@ -57,6 +58,11 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
     return require_columns(read_table(spark, folder, ROSTER), ROSTER_COLUMNS, ROSTER)
 
 
+def roster_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated roster loads: every load's lines, told apart by ``snapshot_date``."""
+    return require_columns(read_table(spark, folder, ROSTER_LOADS), ("snapshot_date", *ROSTER_COLUMNS), ROSTER_LOADS)
+
+
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAGES)
 

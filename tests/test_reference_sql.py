@@ -12,7 +12,7 @@ from civicpay.plans.sql import reference_sql
 from tests.compare import rows_match
 from tests.conftest import data_dir
 
-TABLES = ("reimbursement_docs", "roster", "reimbursement_pages", "roster_files")
+TABLES = ("reimbursement_docs", "roster", "reimbursement_pages", "roster_files", "roster_snapshots")
 
 # Jobs whose row order is part of the result.
 ORDERED = {
