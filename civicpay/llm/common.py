@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicpay.session import fresh_dir
 
@@ -26,6 +28,24 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def shared_folder(spark: SparkSession, folder: str | None, job: str) -> str:
+    """``folder``, or a new one under the cluster's shared folder, as a full URI.
+
+    A path without a scheme is on the cluster's default file system, as everywhere in Spark.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder or fresh_dir(spark, job))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toString()
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI from :func:`shared_folder` and the path there, for use inside tasks."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest)}")
+
+
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """Add a row number, unique but not gapless; keep it by writing the result with :func:`stored`."""
     return frame.withColumn(name, F.monotonically_increasing_id())

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicpay.llm import (
-    exact_copies, language_models, main_text, near_copies, packing, pieces, secrets, token_files, top_k,
-    toxicity)
+    alignment, exact_copies, language_models, main_text, near_copies, packing, pieces, secrets, token_files, top_k,
+    toxicity, trie, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,6 +83,23 @@ def document_likeness(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", toxicity.held_out().alias("held_out"), "n_tokens", "target_loss", "background_loss", "score")
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how usual their links are."""
+    return alignment.score_alignment(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every web page to WARC archives and return each as the archives hold it."""
+    return warc.whole_records(warc.read_warc(warc.write_warc(_table(spark, folder, "pages")))).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of all conversations' common beginnings, with a digest of those that end at each."""
+    nodes, endings = trie.build_trie(turns, conversations)
+    return trie.add_ending_digests(nodes, endings).drop("node")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every vector whose id is divisible by 50."""
     return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 
-from civicpay.llm.common import stored, whole_text
+from civicpay.llm.common import open_folder, shared_folder, stored, whole_text
 from civicpay.llm.word_ids import tokenizer_path, word_ids
-from civicpay.session import fresh_dir
 
 MANIFEST = "shard int, path string, documents long, tokens long, width int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -33,18 +32,12 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 NO_ID = -2**63
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    system, path = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:")
-                                          else f"file://{folder}")
-    return system, path
-
-
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, shard: int,
                  tokenizer_file: str, end_id: int) -> dict | None:
     """Write one shard; a repeated attempt replaces the same files with the same content."""
     encoder = word_ids(tokenizer_file)
     kind = np.dtype("<u2" if max(encoder.largest, end_id) < 2**16 else "<u4")
-    system, root = _open_folder(folder)
+    system, root = open_folder(folder)
     system.create_dir(root, recursive=True)
     name, attempt = f"{root}/{shard:06d}", uuid.uuid4().hex
     end = np.array([end_id], "<u4").tobytes()
@@ -76,7 +69,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer_file
     executor; by default it is a new one under the cluster's shared folder.
     """
     spark = docs.sparkSession
-    folder = folder or fresh_dir(spark, "token_files")
+    folder = shared_folder(spark, folder, "token_files")
     tokenizer_file = tokenizer_file or tokenizer_path()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer_file
 
 def _open_mapped(path: str) -> pa.NativeFile:
     """A memory map where the file lies on a mounted disk, else a random-access reader."""
-    system, name = _open_folder(path)
+    system, name = open_folder(path)
     return pa.memory_map(name) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(name)
 
 
