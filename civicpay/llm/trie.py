@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from civicpay.llm.common import join_counted, stored
+from civicpay.session import fresh_dir
 
-BAND = 8
+BAND = 64
 SUMS = ("n_children", "n_leaves", "saved_tokens")
+TOTALS = "node struct<a: long, b: long>, n_children long, n_leaves long, saved_tokens long"
 WORD = r"[^\x20\x09-\x0D]+"
 # Conversation ids put into one text before digests are made.
 IDS_JOINED = 4096
@@ -84,18 +86,21 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, band: i
         F.slice("path", 1, 0))
     sums = {c: F.col(c) for c in SUMS}
     deepest = nodes.agg(F.max("depth")).first()[0]
-    totals, carried = None, None
+    spark, folder, carried = turns.sparkSession, fresh_dir(turns.sparkSession, "conversation_bands"), None
     for top in range((deepest or 0) // band * band, -1, -band):
         level = own.filter((F.col("depth") >= top) & (F.col("depth") < top + band))
         sent = level.select("node", *SUMS).unionByName(_sent(level, above_in_band, sums))
         if carried is not None:
             sent = sent.unionByName(carried)
-        done = stored(sent.groupBy("node").agg(*(F.sum(c).alias(c) for c in SUMS)), "conversation_band")
-        totals = done if totals is None else totals.unionByName(done)
+        # Each band's totals are written once, into a part of one table.
+        sent.groupBy("node").agg(*(F.sum(c).alias(c) for c in SUMS)).write.parquet(f"{folder}/band={top // band}")
         if top:
+            done = spark.read.schema(TOTALS).parquet(f"{folder}/band={top // band}")
             heads = level.filter(F.col("depth") == top).select("node", "path").join(done, "node")
             carried = _sent(heads, F.col("path"), sums)
-    whole = nodes.select("node", "depth", "conv_id", "n_convs", F.try_element_at("path", F.lit(-1)).alias("parent")).join(totals, "node")
+    totals = spark.read.schema(f"{TOTALS}, band int").parquet(folder).drop("band")
+    whole = stored(nodes.select("node", "depth", "conv_id", "n_convs", F.try_element_at("path", F.lit(-1)).alias("parent"))
+                        .join(totals, "node"), "conversation_totals")
     # A parent is met by as many rows as it has children, which may be most of all nodes.
     parents = whole.filter(F.col("n_children") > 0).select(
         F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
