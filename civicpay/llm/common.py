@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from urllib.parse import quote
 
-from pyarrow import fs
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from civicpay.session import fresh_dir
@@ -17,6 +20,26 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noting_stored(paths: list[str]) -> Iterator[None]:
+    """Note the folders that :func:`stored` makes meanwhile, so that they can be deleted in time."""
+    _noted.append(paths)
+    try:
+        yield
+    finally:
+        _noted.pop()
+
+
+def delete_stored(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders noted by :func:`noting_stored`; nothing may read them any more."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to a new folder under the cluster's shared folder and read it back.
 
@@ -24,6 +47,8 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     table run again.
     """
     path = fresh_dir(frame.sparkSession, job)
+    if _noted:
+        _noted[-1].append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -51,6 +76,41 @@ def numbered(frame: DataFrame, name: str) -> DataFrame:
     return frame.withColumn(name, F.monotonically_increasing_id())
 
 
+def _row_numbers(folder: str, part: int) -> np.ndarray:
+    """The row numbers written for one part of a table, if any."""
+    system, path = open_folder(f"{folder}/part={part}")
+    files = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    found = [parquet.read_table(f.path, filesystem=system, columns=["_row"])["_row"].to_numpy()
+             for f in files if f.base_name.endswith(".parquet")]
+    return np.concatenate(found) if found else np.empty(0, np.int64)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose number ``_row``, from :func:`numbered`, is among ``dropped``.
+
+    A join would send every text through a shuffle to drop a few.  Instead the numbers are written
+    apart for each part of the table, which their high bits tell, and each task reads those of the
+    parts that it has before it: rows stay where they are.
+    """
+    folder = shared_folder(rows.sparkSession, None, "dropped_rows")
+    if _noted:
+        _noted[-1].append(folder)
+    dropped.select("_row", F.shiftright("_row", 33).alias("part")).repartition("part").write.partitionBy("part").parquet(folder)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, gone = None, np.empty(0, np.int64)
+        for batch in batches:
+            numbers = batch.column(batch.schema.get_field_index("_row")).to_numpy()
+            kept = np.ones(len(numbers), bool)
+            for p in np.unique(numbers >> 33).tolist():
+                if p != part:
+                    part, gone = p, _row_numbers(folder, p)
+                kept &= ~np.isin(numbers, gone)
+            yield batch.filter(pa.array(kept))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def join_counted(left: DataFrame, right: DataFrame, key: str, weight: str, how: str = "inner") -> DataFrame:
     """Join ``right``, which has one row per key and in ``weight`` the key's number of ``left`` rows.
 

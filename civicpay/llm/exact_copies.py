@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text
+from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text, without_rows
 
 # Bits of the quotient that choose a block of the filter; blocks merge independently.
 BLOCK_BITS = 16
@@ -60,14 +60,8 @@ def repeated_fingerprints(frame: DataFrame) -> DataFrame:
     return filters.groupBy("block").applyInArrow(_merge_block, "fingerprint long, copies long")
 
 
-@adding("keep_id", "group_size", "kept", "text_sha256")
-def mark_copies(docs: DataFrame) -> DataFrame:
-    """Add keep_id, group_size, kept and text_sha256 to ``docs`` (doc_id, text and any others).
-
-    Texts are compared as they are; a missing one equals an empty one.  Of equal texts the row
-    with the largest doc_id is kept, exactly one even if that id repeats; a missing id ranks
-    lowest.  Every row is returned, and an empty table gives an empty result.
-    """
+def _numbered_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with row numbers and digests, and the groups of equal texts with the row to keep."""
     rows = stored(numbered(docs, "_row").withColumns({
         "fingerprint": F.xxhash64(whole_text()), "text_sha256": F.sha2(whole_text(), 256)}), "exact_copies")
     repeated = stored(repeated_fingerprints(rows), "exact_copies")
@@ -79,7 +73,19 @@ def mark_copies(docs: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"),
                     F.max_by("_row", "_rank").alias("_keep_row"))
                .filter("group_size > 1").drop("text"))
-    marked = join_counted(rows, stored(classes, "exact_copies"), "text_sha256", "group_size", "left")
+    return rows, stored(classes, "exact_copies")
+
+
+@adding("keep_id", "group_size", "kept", "text_sha256")
+def mark_copies(docs: DataFrame) -> DataFrame:
+    """Add keep_id, group_size, kept and text_sha256 to ``docs`` (doc_id, text and any others).
+
+    Texts are compared as they are; a missing one equals an empty one.  Of equal texts the row
+    with the largest doc_id is kept, exactly one even if that id repeats; a missing id ranks
+    lowest.  Every row is returned, and an empty table gives an empty result.
+    """
+    rows, classes = _numbered_classes(docs)
+    marked = join_counted(rows, classes, "text_sha256", "group_size", "left")
     alone = F.col("group_size").isNull()
     return marked.select(
         *docs.columns, F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
@@ -89,5 +95,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 @adding()
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each text, columns unchanged: see :func:`mark_copies`."""
-    return mark_copies(docs).filter("kept").select(*docs.columns)
+    """``docs`` with the row for each text that :func:`mark_copies` keeps, columns unchanged."""
+    rows, classes = _numbered_classes(docs)
+    copies = join_counted(rows.select("_row", "text_sha256"), classes, "text_sha256", "group_size")
+    return without_rows(rows, copies.filter("_row != _keep_row")).select(*docs.columns)

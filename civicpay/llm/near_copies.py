@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text
+from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text, without_rows
 from civicpay.operators.components import connected_components
 
 RADIUS = 3
@@ -182,5 +182,6 @@ def link_near_copies(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
 @adding()
 def drop_near_copies(docs: DataFrame, radius: int = RADIUS, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group of near copies, columns unchanged."""
-    return (link_near_copies(docs.withColumn("fingerprint", fingerprint(shingle)), radius)
-            .filter("kept").select(*docs.columns))
+    rows = stored(numbered(docs, "_row").withColumn("fingerprint", fingerprint(shingle)), "near_copies")
+    linked = link_near_copies(rows.select("doc_id", "fingerprint", "_row"), radius)
+    return without_rows(rows, linked.filter("NOT kept")).select(*docs.columns)
