@@ -121,7 +121,8 @@ def payments_outside_employment(docs: DataFrame, loads: DataFrame) -> DataFrame:
         "_row_id", "vendor_name", payment_day("payment_date").alias("payment_day"), dates.alias("__loads"))
     dated = paid.select("_row_id", "vendor_name", "payment_day", F.array_max(
         F.filter("__loads", lambda d: d <= F.col("payment_day"))).alias("snapshot_date"))
-    known = join_common_keys(dated.filter(F.col("snapshot_date").isNotNull()), listed, "vendor_name", "name")
+    # Payments before the first load go after the join, so that counting payees needs no dates.
+    known = join_common_keys(dated, listed, "vendor_name", "name").filter(F.col("snapshot_date").isNotNull())
     in_force = F.col("snapshot_date")
     return known.filter(~F.array_contains("__listed", in_force)).select(
         "_row_id", "vendor_name", "payment_day", "snapshot_date",
