@@ -335,6 +335,21 @@ def payments_outside_employment(spark: SparkSession, folder: str) -> DataFrame:
     return roster_loads.payments_outside_employment(_docs(spark, folder), _loads(spark, folder))
 
 
+def workforce_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_loads.workforce_turnover(_loads(spark, folder))
+
+
+def reimbursements_by_job_title(spark: SparkSession, folder: str) -> DataFrame:
+    return roster_loads.reimbursements_by_job_title(deduplicated_reimbursements(spark, folder), _loads(spark, folder))
+
+
+def department_monthly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay and reimbursements per month; what departments spent is stored first because it is read twice."""
+    spending = staged.materialize(roster_loads.department_spending(deduplicated_reimbursements(spark, folder)),
+                                  fresh_dir(spark, "department_spending"))
+    return roster_loads.department_monthly_cost(_loads(spark, folder), spending)
+
+
 # The whole reporting job.
 
 def workforce_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from civicpay.functions.dates import has_payment_date, payment_day
-from civicpay.functions.text import nan_to_null
+from civicpay.functions.dates import has_payment_date, month_label, payment_day
+from civicpay.functions.money import amount_or_zero
+from civicpay.functions.text import fold, nan_to_null
 from civicpay.operators.joins import join_common_keys
 from civicpay.operators.windows import repeat_rows, running_sum
 from civicpay.sources.tables import PAY_COLUMNS, ROSTER_COLUMNS
@@ -103,6 +104,36 @@ def roster_changes_between_loads(loads: DataFrame) -> DataFrame:
                          *(f"{when}_{c}" for c in PAY for when in ("old", "new")))
 
 
+def workforce_turnover(loads: DataFrame) -> DataFrame:
+    """People who joined, left or changed department from each load to the next, per department.
+
+    A person is a name, without regard to case and outer white space.  People are counted once per
+    department and load before anything else, so that a common name has at most one row for each
+    department when its other departments are looked up.
+    """
+    people = loads.filter(F.col("name").isNotNull()).select(
+        "snapshot_date", fold("name").alias("__person"), "department").distinct()
+    dated = people.join(F.broadcast(_load_dates(loads)), "snapshot_date")
+    # A load's people count for the change that led to it and for the one that follows.
+    sides = F.array(
+        F.struct(F.when(F.col("__before").isNotNull(), F.col("snapshot_date")).alias("day"), F.lit(True).alias("now")),
+        F.struct(F.col("__after").alias("day"), F.lit(False).alias("now")))
+    listed = (dated.select("__person", "department", F.inline(sides)).filter(F.col("day").isNotNull())
+                   .groupBy(F.col("day").alias("snapshot_date"), "__person", "department")
+                   .agg(F.bool_or("now").alias("__here"), F.bool_or(~F.col("now")).alias("__was_here")))
+    anywhere = Window.partitionBy("snapshot_date", "__person")
+    known = listed.select("*", F.bool_or("__here").over(anywhere).alias("__employed"),
+                          F.bool_or("__was_here").over(anywhere).alias("__was_employed"))
+    here, was_here = F.col("__here"), F.col("__was_here")
+    return known.groupBy("snapshot_date", "department").agg(
+        F.count_if(was_here).alias("previous"),
+        F.count_if(here & ~F.col("__was_employed")).alias("joined"),
+        F.count_if(here & ~was_here & F.col("__was_employed")).alias("moved_in"),
+        F.count_if(was_here & ~F.col("__employed")).alias("departed"),
+        F.count_if(was_here & ~here & F.col("__employed")).alias("moved_out"),
+        F.count_if(here).alias("employees"))
+
+
 # ------------------------------------------- payments against the roster in force
 
 def payments_outside_employment(docs: DataFrame, loads: DataFrame) -> DataFrame:
@@ -128,3 +159,65 @@ def payments_outside_employment(docs: DataFrame, loads: DataFrame) -> DataFrame:
         "_row_id", "vendor_name", "payment_day", "snapshot_date",
         F.array_max(F.filter("__listed", lambda d: d < in_force)).alias("last_listed"),
         F.array_min(F.filter("__listed", lambda d: d > in_force)).alias("next_listed"))
+
+
+def reimbursements_by_job_title(docs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Documents, payees and total amount by the job title that payees held when they were paid.
+
+    The title is the one in the latest load, up to the payment day, that lists the payee in the
+    document's department with a title; lines that disagree there give none.  Payments before the
+    first load are left out.
+
+    Documents are added up per payee, department and day first.  What is joined then has at most
+    one row a day for the most frequent payee, so no key is hot.
+    """
+    first = loads.select(F.min("snapshot_date")).scalar()
+    paid = docs.filter(has_payment_date("payment_date")).groupBy(
+        fold("vendor_name").alias("__person"), "department", payment_day("payment_date").alias("__day")).agg(
+        F.count(F.lit(1)).alias("documents"), F.sum(amount_or_zero("amount")).alias("total_amount"))
+    in_load = loads.dropna(subset=["name", "department", "job_titles"]).groupBy(
+        fold("name").alias("__person"), "department", "snapshot_date").agg(
+        F.when(F.min("job_titles") == F.max("job_titles"), F.min("job_titles")).alias("title"))
+    titles = in_load.groupBy("__person", "department").agg(
+        F.collect_list(F.struct("snapshot_date", "title")).alias("__titles"))
+    held = F.array_max(F.filter("__titles", lambda t: t["snapshot_date"] <= F.col("__day")))["title"]
+    dated = paid.filter(F.col("__day") >= first).join(titles, ["__person", "department"], "left")
+    payees = dated.groupBy(held.alias("job_titles"), "__person").agg(
+        F.sum("documents").alias("documents"), F.sum("total_amount").alias("total_amount"))
+    return payees.groupBy("job_titles").agg(
+        F.sum("documents").alias("documents"), F.count("__person").alias("payees"),
+        F.sum("total_amount").alias("total_amount"))
+
+
+# ------------------------------------------------------------ cost per department
+
+def department_spending(docs: DataFrame) -> DataFrame:
+    """Reimbursements paid per department and month; ``month`` is the month's first day."""
+    month = F.trunc(payment_day("payment_date"), "month").alias("month")
+    return docs.filter(has_payment_date("payment_date")).groupBy(month, "department").agg(
+        F.sum(amount_or_zero("amount")).alias("reimbursed"))
+
+
+def department_monthly_cost(loads: DataFrame, spending: DataFrame) -> DataFrame:
+    """Roster lines, their pay, reimbursements and the sum of both per month and department.
+
+    ``spending`` comes from :func:`department_spending`; it is small and read twice, so store it.
+    Months run from the first load's to the latest with a load or payment.  Each uses the latest
+    load dated in or before it, so a load's pay is added up once, however many months it serves.
+    """
+    month = F.trunc("snapshot_date", "month")
+    latest = loads.groupBy(month.alias("month")).agg(F.max("snapshot_date").alias("snapshot_date"))
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), F.greatest("month", spending.select(F.max("month")).scalar()))
+    served = latest.select("snapshot_date", "month", until.alias("__until")).select(
+        "snapshot_date", F.explode(F.sequence("month", "__until", F.expr("interval 1 month"))).alias("month"))
+    monthly = F.coalesce(nan_to_null("annual_salary") / 12,
+                         nan_to_null(F.col("typical_hours") * F.col("hourly_rate")) * 52 / 12, F.lit(0.0))
+    payroll = loads.groupBy("snapshot_date", "department").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(monthly).alias("pay")).join(F.broadcast(served), "snapshot_date")
+    since = spending.filter(F.col("month") >= loads.select(F.min(month)).scalar())
+    both = payroll.select("month", "department", "lines", "pay", F.lit(0.0).alias("reimbursed")).unionByName(
+        since.select("month", "department", F.lit(0).cast("long").alias("lines"), F.lit(0.0).alias("pay"), "reimbursed"))
+    return (both.filter(F.col("department").isNotNull()).groupBy(month_label("month").alias("month"), "department")
+                .agg(*(F.sum(c).alias(c) for c in ("lines", "pay", "reimbursed")))
+                .withColumn("total", F.col("pay") + F.col("reimbursed")))

@@ -13,7 +13,7 @@ from civicpay.functions import payment_day
 from civicpay.operators.joins import join_common_keys
 from civicpay.operators.windows import repeat_rows
 from civicpay.plans import catalog, identities, payments, reports, roster_loads
-from civicpay.sources import tables
+from civicpay.sources import landing, tables
 from civicpay.sources.tables import DOCUMENTS_DDL, ROSTER_COLUMNS, ROSTER_DDL
 from tests.conftest import data_dir
 
@@ -90,6 +90,43 @@ def test_payments_before_between_and_after_employment(spark):
     assert [r._row_id for r in found] == [1, 3]
 
 
+def test_turnover_tells_moves_from_departures(spark):
+    rows = [(0, "STAYS", "X"), (0, "moves ", "X"), (1, "MOVES", "Y"), (1, "MOVES", "Y"), (1, "STAYS", "X"), (0, "LEAVES", None),
+            (2, "LEAVES", None), (2, "STAYS", "X"), (2, "STAYS", "Y"), (2, None, "Y")]
+    loads = spark.createDataFrame([(DAYS[i], name, dep) for i, name, dep in rows],
+                                  "snapshot_date date, name string, department string")
+    found = {(DAYS.index(r[0]), r[1]): tuple(r)[2:] for r in roster_loads.workforce_turnover(loads).collect()}
+    # previous, joined, moved in, departed, moved out, employees
+    assert found == {(1, "X"): (2, 0, 0, 0, 1, 1), (1, "Y"): (0, 0, 1, 0, 0, 1), (1, None): (1, 0, 0, 1, 0, 0),
+                     (2, "X"): (1, 0, 0, 0, 0, 1), (2, "Y"): (1, 0, 1, 1, 0, 1), (2, None): (0, 1, 0, 0, 0, 1)}
+
+
+def roster_download(file_id, day, text, status=200):
+    return file_id, datetime.datetime.fromisoformat(f"{day}T23:30:00"), status, text
+
+
+def test_downloads_become_loads_once(spark, scratch_dir):
+    files = spark.createDataFrame([
+        roster_download(5, "2022-04-01", 'Name,Department,Extra\n"B,  B",FIRE,1\nA,N/A,2\nA,N/A,2\n'),
+        roster_download(3, "2022-07-01", "NAME,Annual_Salary\nC,12.5\n"), roster_download(4, "2022-07-01", "error", 500),
+        roster_download(6, "2022-07-01", "name\nD\n"), roster_download(7, "2022-01-01", "name\nKNOWN DAY\n")],
+        "file_id long, fetched_at timestamp_ntz, http_status int, body string")
+    stored = spark.createDataFrame([(9, DAYS[0], "OLD", *[None] * 7)], f"line_id long, snapshot_date date, {ROSTER_DDL}")
+    table = f"{scratch_dir}/loads"
+    stored.write.parquet(table)
+    want = [(9, DAYS[0], "OLD", None, None), (10, DAYS[2], "C", None, 12.5), (11, DAYS[1], "B,  B", "FIRE", None),
+            (12, DAYS[1], "A", None, None), (13, DAYS[1], "A", None, None), (14, DAYS[2], "D", None, None)]
+    for _ in range(2):
+        found = landing.append_roster_loads(files, table, f"{scratch_dir}/progress")
+        assert found.columns == stored.columns
+        assert [tuple(r) for r in found.orderBy("line_id").select(
+            "line_id", "snapshot_date", "name", "department", "annual_salary").collect()] == want
+    bad = spark.createDataFrame([roster_download(8, "2023-01-01", "name,hourly_rate\nE,much\n")], files.schema)
+    with pytest.raises(Exception):
+        landing.append_roster_loads(bad, table, f"{scratch_dir}/progress")
+    assert spark.read.parquet(table).count() == len(want)
+
+
 def test_payees_match_by_department_then_by_a_name_only_one_employee_has(spark):
     roster = spark.createDataFrame(
         [(name, None, dep, None, None, None, None, None) for name, dep in [
