@@ -2,10 +2,9 @@
 
 Passwords and tokens after their names, cloud access keys and long hexadecimal digests are found
 by their form.  Any other long run of key characters is judged by two first-order Markov models
-over characters: one of random strings, one of the words and identifiers that people write.  The
-run counts as a secret if the first explains some stretch of it far better, so a name or path in
-front of a key does not hide it.  Everything here is a Spark SQL
-expression.
+over characters: one of random strings, one of the words and identifiers that people write.  Each
+stretch that the first explains far better counts as a secret, so a name or path beside a key
+neither hides it nor is taken for a part of it.  Everything here is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -27,58 +26,113 @@ FORMATS = [
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,}+)"
 # Shorter ones, which are never reported and so hold few secrets, stand for ordinary text.
 WRITTEN = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{2,19}+)(?![A-Za-z0-9+/_=-])"
-# A run is reported if a stretch of it is this many times likelier as a random string.
+# A stretch of a run is reported if it is this many times likelier as a random string.
 ODDS = 1e6
-# The bound on documents whose words train the model of ordinary text.
-SAMPLE = 2000
+# How many digests train the model of random strings.
+DIGESTS = 2000
 # Key characters lie between these code points.
 FIRST, LAST = ord("+"), ord("z")
 WIDTH = LAST - FIRST + 1
-# How many pairs' worth the overall frequency of a character counts beside what follows another.
+# How many pairs' worth the overall frequency of a character counts beside what follows another,
+# and the least share it has however often that one was seen.
 LEAN = 20
+LEAST_LEAN = 0.01
+# The share of the overall frequencies that is spread evenly over all characters.
+EVEN = 0.001
+# What a reported stretch is widened to: whole parts between separators, this long at least.
+PART_BEFORE, PART_AFTER, LEAST = "(?<![A-Za-z0-9])[A-Za-z0-9]*+$", "^[A-Za-z0-9]*+", 20
 MASK = "[secret]"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
 def _pairs(strings: DataFrame) -> dict[str, int]:
-    """How often each pair of neighbouring characters occurs in column ``value``; at most WIDTH² pairs."""
-    pairs = strings.filter(F.length("value") > 1).select(F.explode(F.expr(
+    """How often each pair of neighbouring characters occurs in column ``value``; at most WIDTH² pairs.
+
+    Equal strings are counted before they are cut into pairs.
+    """
+    pairs = strings.groupBy("value").count().filter(F.length("value") > 1).select("count", F.explode(F.expr(
         "transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
-    return dict(pairs.filter(pairs.pair.rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("pair").count().collect())
+    return dict(pairs.groupBy("pair").agg(F.sum("count")).collect())
 
 
-def train_randomness(docs: DataFrame, sample: int = SAMPLE) -> Column:
+def _chances(counts: dict[str, int]) -> dict[tuple[int, int], float]:
+    """Log-probability of b after a; rare a's lean on how usual b is anywhere.
+
+    Pairs that never occur keep a share that doesn't shrink as the corpus grows, so the two models
+    can be compared at any size.
+    """
+    codes = range(FIRST, LAST + 1)
+    after = Counter()
+    for pair, n in counts.items():
+        after[pair[1]] += n
+    usual = {b: (1 - EVEN) * after[chr(b)] / max(after.total(), 1) + EVEN / WIDTH for b in codes}
+    result = {}
+    for a in codes:
+        row = {b: counts.get(chr(a) + chr(b), 0) for b in codes}
+        seen = sum(row.values())
+        lean = max(LEAN / (seen + LEAN), LEAST_LEAN)
+        result |= {(a, b): math.log((1 - lean) * n / max(seen, 1) + lean * usual[b]) for b, n in row.items()}
+    return result
+
+
+def train_randomness(docs: DataFrame) -> Column:
     """The log-likelihood ratio of each pair of characters, as a constant array.
 
-    Ordinary samples are the shorter runs of key characters in at most ``sample`` documents, chosen by a
-    hash of their ids and cleared of strings in a known format.  Random samples are digests in
-    base 64 and hexadecimal, as many as documents asked for.
+    Ordinary samples are the shorter runs of key characters in all documents, random ones digests
+    in base 64 and hexadecimal.  Separators and doubled characters never speak for a random string:
+    paths, rulers and padding have them too.
     """
-    text = whole_text()
-    for _, pattern, _ in FORMATS:
-        text = F.regexp_replace(text, pattern, " ")
-    chosen = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    written = _pairs(chosen.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        text, F.lit(WRITTEN)))).alias("value")))
+    written = _pairs(docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        whole_text(), F.lit(WRITTEN)))).alias("value")))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    drawn = _pairs(docs.sparkSession.range(sample).select(F.explode(F.array(
+    drawn = _pairs(docs.sparkSession.range(DIGESTS).select(F.explode(F.array(
         digest, F.translate(F.base64(F.unhex(digest)), "=", ""))).alias("value")))
+    random, ordinary = _chances(drawn), _chances(written)
+
+    def ratio(a: int, b: int) -> float:
+        found = random[a, b] - ordinary[a, b]
+        return found if a != b and (chr(a) + chr(b)).isalnum() else min(found, 0.0)
 
-    def chances(counts: dict[str, int]) -> dict[tuple[int, int], float]:
-        """Log-probability of b after a; rare a's lean on how usual b is anywhere."""
-        after = Counter()
-        for pair, n in counts.items():
-            after[pair[1]] += n
-        usual = {b: (after[chr(b)] + 0.5) / (after.total() + 0.5 * WIDTH) for b in range(FIRST, LAST + 1)}
-        result = {}
-        for a in range(FIRST, LAST + 1):
-            row = [counts.get(chr(a) + chr(b), 0) + LEAN * p for b, p in usual.items()]
-            result |= {(a, FIRST + i): math.log(n / sum(row)) for i, n in enumerate(row)}
-        return result
-
-    random, ordinary = chances(drawn), chances(written)
     # Cast from one text, so that the plan holds a single constant.
-    return F.split(F.lit(",".join(f"{random[k] - ordinary[k]:.4f}" for k in sorted(random))), ",").cast("array<double>")
+    return F.split(F.lit(",".join(f"{ratio(*k):.4f}" for k in sorted(random))), ",").cast("array<double>")
+
+
+def _random_stretches(run: Column, ratios: Column, limit: float) -> Column:
+    """Spans of the stretches of ``run`` whose summed ratio exceeds ``limit``.
+
+    The run is split into characters once and read once.  A stretch starts where the sum leaves 0
+    and ends at its highest sum, once the sum is back at 0 or has fallen by ``limit``.
+    """
+    value = run["value"]
+
+    def with_best(state: Column) -> Column:
+        return F.when(state["best"] > limit, F.concat(state["found"], F.array(F.struct(
+            state["start"].alias("start"), state["end"].alias("end"))))).otherwise(state["found"])
+
+    def step(state: Column, code: Column) -> Column:
+        over = (state["here"] <= 0) | (state["here"] < state["best"] - limit)
+        best = F.when(over, 0.0).otherwise(state["best"])
+        here = F.when(over, 0.0).otherwise(state["here"]) + F.coalesce(
+            F.get(ratios, state["last"] * WIDTH + code), F.lit(0.0))
+        return F.struct(
+            (state["at"] + 1).alias("at"), code.alias("last"), here.alias("here"), F.greatest(best, here).alias("best"),
+            F.when(over, state["at"] - 1).otherwise(state["start"]).alias("start"),
+            F.when(here > best, state["at"] + 1).otherwise(state["end"]).alias("end"),
+            F.when(over, with_best(state)).otherwise(state["found"]).alias("found"))
+
+    nothing = F.struct(
+        F.lit(0).alias("at"), F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("here"), F.lit(0.0).alias("best"),
+        F.lit(0).alias("start"), F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST)
+    stretches = F.aggregate(codes, nothing, step, with_best)
+
+    def whole_parts(stretch: Column) -> Column:
+        start = stretch["start"] - F.length(F.regexp_extract(F.substring(value, F.lit(1), stretch["start"]), PART_BEFORE, 0))
+        end = stretch["end"] + F.length(F.regexp_extract(F.substring(value, stretch["end"] + 1, F.length(value)), PART_AFTER, 0))
+        return F.struct((run["start"] + start).alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"),
+                        (run["start"] + end).alias("end"), F.substring(value, start + 1, end - start).alias("value"))
+
+    return F.filter(F.array_distinct(F.transform(stretches, whole_parts)), lambda s: s["end"] - s["start"] >= LEAST)
 
 
 def _spans(kind: str, rank: int, found: Column, groups: Column, gaps: Column, least: int) -> Column:
@@ -106,42 +160,28 @@ def _locate(docs: DataFrame, kind: str, rank: int, pattern: str, least: int) ->
 
 
 @adding("secrets")
-def find_secrets(docs: DataFrame, sample: int = SAMPLE, odds: float = ODDS) -> DataFrame:
-    """Add ``secrets`` to ``docs`` (doc_id, text and any others): every secret in order of its place.
+def find_secrets(docs: DataFrame, odds: float = ODDS) -> DataFrame:
+    """Add ``secrets`` to ``docs`` (text and any others): every secret in order of its place.
 
     Each has start and end (code points, end exclusive), kind and value; rank orders kinds that
-    start together.  Strings found only by the models have the kind ``random`` and overlap no
-    other.  A missing or empty text has none.  Every row and column stays.
+    start together.  Strings found only by the models have the kind ``random``, are parts of a
+    run, without the name or path beside them, and overlap none in a known format.  A missing or
+    empty text has none.  Every row and column stays.
     """
-    ratios = train_randomness(docs, sample)
+    ratios = train_randomness(docs)
     found = docs.withColumn("_text", whole_text())
     for rank, (kind, pattern, least) in enumerate(FORMATS):
         found = _locate(found, kind, rank, pattern, least)
-    found = _locate(found, "random", len(FORMATS), CANDIDATE, 20)
+    found = _locate(found, "random", len(FORMATS), CANDIDATE, LEAST)
     found = found.withColumn("_known", F.concat(*(F.col(f"_{kind}") for kind, _, _ in FORMATS)))
-
-    def code(value: Column, at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1))) - FIRST
-
-    def is_random(span: Column) -> Column:
-        value = span["value"]
-        places = F.sequence(F.lit(1), F.length(value) - 1)
-
-        def step(state: Column, i: Column) -> Column:
-            """The best sum of a stretch that ends here, and of any so far."""
-            here = F.greatest(state["here"], F.lit(0.0)) + F.get(ratios, code(value, i) * WIDTH + code(value, i + 1))
-            return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"))
-
-        ratio = F.aggregate(places, F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best")), step,
-                            lambda state: state["best"])
-        return (value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (ratio > math.log(odds))
-                & ~F.exists("_known", lambda known: (known["start"] < span["end"]) & (known["end"] > span["start"])))
-
-    return found.select(*docs.columns, F.array_sort(F.concat("_known", F.filter("_random", is_random))).alias("secrets"))
+    random = F.flatten(F.transform("_random", lambda run: _random_stretches(run, ratios, math.log(odds))))
+    unknown = F.filter(random, lambda span: ~F.exists(
+        "_known", lambda known: (known["start"] < span["end"]) & (known["end"] > span["start"])))
+    return found.select(*docs.columns, F.array_sort(F.concat("_known", unknown)).alias("secrets"))
 
 
 @adding()
-def mask_secrets(docs: DataFrame, sample: int = SAMPLE, odds: float = ODDS, mask: str = MASK) -> DataFrame:
+def mask_secrets(docs: DataFrame, odds: float = ODDS, mask: str = MASK) -> DataFrame:
     """``docs`` with every secret in column ``text`` replaced by ``mask``; rows and columns stay.
 
     Overlapping secrets are masked together, and a text without secrets is not touched.
@@ -154,5 +194,5 @@ def mask_secrets(docs: DataFrame, sample: int = SAMPLE, odds: float = ODDS, mask
 
     masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                          lambda state: F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text"))))
-    return find_secrets(docs, sample, odds).withColumn(
+    return find_secrets(docs, odds).withColumn(
         "text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
