@@ -1,8 +1,8 @@
 """The main text of web pages, by a graphical model over the tree of their elements.
 
 Every element and every run of text is a node that is either content or not.  What a node looks
-like (its tag, the words of its class and id, how long its text is and how much of it is links)
-speaks for one or the other, and a child tends to be what its parent is.  Sum-product message
+like (its tag, the words of its class and id, whether it holds a title or paragraphs itself, how long
+its text is and how much of it is links) speaks for one or the other, and a child tends to be what its parent is.  Sum-product message
 passing, once up and once down the tree, gives each node's probability given the whole page.
 Both kinds of potentials are counted on labelled pages.
 """
@@ -68,8 +68,10 @@ class Page:
                 links += anchored * (match.start() - at)
             at = match.end()
             tag = (match[3] or "").lower()
-            if tag in ("br", "hr", "img"):
+            if tag == "br":
                 run.append(" ")
+            elif tag == "hr":
+                end_run()
             elif tag == "a":
                 anchored = not match[2]
             elif tag in BLOCKS:
@@ -89,6 +91,9 @@ class Page:
         end_run()
 
     def _add(self, parent: int, features: tuple[str, ...], text: str | None) -> int:
+        holds = f"{self.features[parent][0]} holds {features[0]}"
+        if features[0] in ("tag=h1", "tag=p") and holds not in self.features[parent]:
+            self.features[parent] += (holds,)
         self.parents.append(parent)
         self.features.append(features)
         self.texts.append(text)
@@ -109,7 +114,7 @@ def labelled_pages() -> Iterator[str]:
               f"<h1>A name</h1><p>{2 * line}</p><p>{20 * line}</p>", "<p>Yes.</p><p>No.</p>"]
     forms = ["<p>+{}</p>"] * 5 + ["<h2>+{}</h2>", "<ul><li>+{}</li></ul>", "<blockquote>+{}</blockquote>", "<div>+{}</div>"]
     others = elements(BESIDE)
-    for i, (start, end) in enumerate(elements(CONTENT)):
+    for i, (first, last) in enumerate(elements(CONTENT)):
         for j in range(len(others)):
             around = [beside[(i + j + n) % len(beside)].join(others[(j + n * 5) % len(others)]) for n in range(7)]
             # Every length occurs on both sides, so that it says little by itself.
@@ -118,6 +123,8 @@ def labelled_pages() -> Iterator[str]:
                       for n, k in enumerate(sizes)]
             for n in range(j % 4):
                 blocks.insert((j + 2 * n) % (len(blocks) + 1), around.pop())
+            # Some articles stand in the body itself or in an element whose name says nothing.
+            start, end = [("", ""), ("<div>", "</div>"), (first, last), (first, last)][(i + j) % 4]
             parts = [*around[:2], f"{start}<h1>+A title</h1>{''.join(blocks)}{end}", *around[2:4]]
             parts[j % 5] = f'<div class="wrapper">{parts[j % 5]}</div>'
             yield f"<html><body>{''.join(parts)}</body></html>"
