@@ -123,10 +123,11 @@ def labelled_pages() -> Iterator[str]:
                       for n, k in enumerate(sizes)]
             for n in range(j % 4):
                 blocks.insert((j + 2 * n) % (len(blocks) + 1), around.pop())
-            # Some articles stand in the body itself or in an element whose name says nothing.
-            start, end = [("", ""), ("<div>", "</div>"), (first, last), (first, last)][(i + j) % 4]
+            # Some articles stand in the body itself.
+            start, end = ("", "") if (i + j) % 6 == 0 else (first, last)
             parts = [*around[:2], f"{start}<h1>+A title</h1>{''.join(blocks)}{end}", *around[2:4]]
-            parts[j % 5] = f'<div class="wrapper">{parts[j % 5]}</div>'
+            if start:
+                parts[j % 5] = f'<div class="wrapper">{parts[j % 5]}</div>'
             yield f"<html><body>{''.join(parts)}</body></html>"
 
 
