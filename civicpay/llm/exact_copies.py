@@ -18,31 +18,60 @@ from pyspark.sql import DataFrame, functions as F
 
 from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text, without_rows
 
-# Bits of the quotient that choose a block of the filter; blocks merge independently.
-BLOCK_BITS = 16
-FILTER = "block int, remainders binary, counts binary"
+# Quotients of one block; blocks, which the first bits of the quotient choose, merge independently.
+SLOT_BITS = 12
+FILTER = "block int, runs binary, remainders binary, counts binary"
 
 
-def _build_filter(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
-    """The filter of one part of the documents, one row per block that holds something."""
-    found = [np.asarray(batch.column(0)).view(np.uint64) for batch in batches]
-    if not found:
-        return
-    prints, counts = np.unique(np.concatenate(found), return_counts=True)
+def _remainder_bits(block_bits: int) -> int:
+    return 64 - SLOT_BITS - block_bits
+
+
+def build_filter(prints: np.ndarray, block_bits: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """The filter of some fingerprints: (block, runs, remainders, counts) of blocks that hold any.
+
+    Only remainders are stored, in the order of their quotients.  ``runs`` has a one bit for each
+    of them and a zero bit after each quotient's, so a quotient is the number of zeros before.
+    """
+    bits = _remainder_bits(block_bits)
+    prints, counts = np.unique(prints, return_counts=True)
+    quotients = (prints >> np.uint64(bits)).astype(np.int64)
+    remainders = (prints & np.uint64((1 << bits) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)]
     # Fingerprints are sorted, so the blocks and the remainders in each of them are too.
-    block = (prints >> np.uint64(64 - BLOCK_BITS)).astype(np.int64) * blocks >> BLOCK_BITS
-    edges = np.searchsorted(block, np.arange(blocks + 1))
-    rows = [(b, prints[i:j].tobytes(), counts[i:j].astype("<i8").tobytes())
-            for b, (i, j) in enumerate(zip(edges[:-1], edges[1:])) if i < j]
+    edges = np.searchsorted(quotients >> SLOT_BITS, np.arange((1 << block_bits) + 1))
+    rows = []
+    for block, (i, j) in enumerate(zip(edges[:-1], edges[1:])):
+        if i < j:
+            runs = np.zeros(j - i + (1 << SLOT_BITS), np.uint8)
+            runs[(quotients[i:j] & ((1 << SLOT_BITS) - 1)) + np.arange(j - i)] = 1
+            rows.append((block, np.packbits(runs).tobytes(), remainders[i:j].tobytes(), counts[i:j].astype("<i8").tobytes()))
+    return rows
+
+
+def read_block(block: int, runs: bytes, remainders: bytes, block_bits: int) -> np.ndarray:
+    """The fingerprints of one block, put together from quotients and remainders."""
+    bits = _remainder_bits(block_bits)
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(runs, np.uint8)))
+    quotients = (block << SLOT_BITS) + ones - np.arange(len(ones))
+    low = np.zeros((len(ones), 8), np.uint8)
+    low[:, :-(-bits // 8)] = np.frombuffer(remainders, np.uint8).reshape(len(ones), -1)
+    return quotients.astype(np.uint64) << np.uint64(bits) | low.view("<u8").ravel()
+
+
+def _filters(batches: Iterator[pa.RecordBatch], block_bits: int) -> Iterator[pa.RecordBatch]:
+    """The filter of one part of the documents."""
+    found = [np.asarray(batch.column(0)).view(np.uint64) for batch in batches]
+    rows = build_filter(np.concatenate(found), block_bits) if found else []
     if rows:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-            names=["block", "remainders", "counts"])
+            [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+            names=["block", "runs", "remainders", "counts"])
 
 
-def _merge_block(filters: pa.Table) -> pa.Table:
+def _merge_block(filters: pa.Table, block_bits: int) -> pa.Table:
     """Merge one block of all filters; return the fingerprints counted more than once."""
-    prints = np.concatenate([np.frombuffer(x, np.uint64) for x in filters["remainders"].to_pylist()])
+    prints = np.concatenate([read_block(*row, block_bits) for row in zip(
+        *(filters[c].to_pylist() for c in ("block", "runs", "remainders")))])
     counts = np.concatenate([np.frombuffer(x, "<i8") for x in filters["counts"].to_pylist()])
     order = np.argsort(prints, kind="stable")
     prints, counts = prints[order], counts[order]
@@ -53,11 +82,12 @@ def _merge_block(filters: pa.Table) -> pa.Table:
 
 def repeated_fingerprints(frame: DataFrame) -> DataFrame:
     """(fingerprint, copies) of the values in column ``fingerprint`` that occur more than once."""
-    # As many filters as blocks, so that each is a small share and their product stays small too.
-    parts = min(1 << BLOCK_BITS, max(8, math.ceil(math.sqrt(frame.count()) / 64)))
-    filters = frame.select("fingerprint").coalesce(parts).mapInArrow(
-        lambda batches: _build_filter(batches, parts), FILTER)
-    return filters.groupBy("block").applyInArrow(_merge_block, "fingerprint long, copies long")
+    # As many filters as blocks, so that each block of a filter has about as many remainders as quotients.
+    block_bits = max(3, math.ceil(math.log2(frame.count() + 1) / 2 - SLOT_BITS / 2))
+    filters = frame.select("fingerprint").coalesce(1 << block_bits).mapInArrow(
+        lambda batches: _filters(batches, block_bits), FILTER)
+    return filters.groupBy("block").applyInArrow(
+        lambda block: _merge_block(block, block_bits), "fingerprint long, copies long")
 
 
 def _numbered_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

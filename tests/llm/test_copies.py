@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from civicpay.llm import exact_copies, near_copies
@@ -36,6 +37,19 @@ def test_dropping_copies_leaves_columns_alone(documents):
     assert exact_copies.drop_copies(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("block_bits", [0, 3, 12])
+def test_filters_hold_remainders_only_and_lose_nothing(block_bits):
+    values = np.random.default_rng(2).integers(0, 2**64, 3000, np.uint64, endpoint=False)
+    # Many fingerprints that share a quotient, and both ends of the range.
+    crowded = np.arange(5000, dtype=np.uint64) + np.uint64(7 << 50)
+    values = np.concatenate([values, values[:500], crowded, np.array([0, 2**64 - 1, 2**64 - 1], np.uint64)])
+    rows = exact_copies.build_filter(values, block_bits)
+    back = np.concatenate([exact_copies.read_block(*row[:3], block_bits) for row in rows])
+    counts = np.concatenate([np.frombuffer(row[3], "<i8") for row in rows])
+    assert all(np.array_equal(a, b) for a, b in zip((back, counts), np.unique(values, return_counts=True)))
+    assert sum(len(row[2]) for row in rows) == len(back) * -(-(52 - block_bits) // 8)
+
+
 def test_merged_filters_count_like_one_table(spark):
     values = [random.Random(1).randrange(-2**63, 2**63) for _ in range(500)]
     values += values[:100] + values[:30] + [0, -1, -1, 2**63 - 1, 2**63 - 1]
