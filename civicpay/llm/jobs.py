@@ -40,11 +40,14 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's number of pieces, with digests of their ids and of the text decoded from them."""
+    """Every document's number of pieces, digests of their ids and of the decoded text, and their places.
+
+    Piece i stands for bytes ``bounds[i]`` to ``bounds[i + 1]`` of the text.
+    """
     return pieces.encode_pieces(_table(spark, folder, "documents")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "bounds")
 
 
 def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
