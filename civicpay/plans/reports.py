@@ -194,10 +194,11 @@ def monthly_reasons_on(by_load_date: DataFrame, day: datetime.date) -> DataFrame
 
 
 def monthly_reasons_of(joined: DataFrame) -> DataFrame:
-    """Joined rows per (month, description) over a materialized join."""
+    """Joined rows per (month, description) over a materialized join; each date is read once, not per row."""
     kept = joined.filter(has_payment_date("payment_date") & F.col("description").isNotNull())
-    out = (kept.groupBy(payment_month("payment_date").alias("month"), "description")
-               .agg(F.count(F.lit(1)).alias("count")))
+    per_date = kept.groupBy("payment_date", "description").agg(F.count(F.lit(1)).alias("__rows"))
+    out = (per_date.groupBy(payment_month("payment_date").alias("month"), "description")
+                   .agg(F.sum("__rows").alias("count")))
     return out.orderBy("month", F.desc("count"), "description")
 
 
