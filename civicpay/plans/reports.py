@@ -214,17 +214,15 @@ def monthly_voucher_series_of(monthly: DataFrame) -> DataFrame:
 def vouchers_per_person_from(roster: DataFrame, docs: DataFrame) -> DataFrame:
     """Distinct vouchers per employee (name, department) over the join.
 
-    Only whether a document meets some roster line matters, not how many, so
-    the documents are semi-joined with the distinct roster keys; NULL names
-    and departments are left out first, which makes the join a plain one.
+    Only whether a document meets some roster line matters, not how many.  Vouchers are counted
+    per payee before the join: repeats are dropped by payee and voucher together, so those of a
+    payee with very many documents are spread over all tasks, and the join sees one row per payee.
     """
     keys = drop_null_keys(roster, list(EMPLOYEE_KEYS)).select(*EMPLOYEE_KEYS).distinct()
-    paid = drop_null_keys(docs, list(DOCUMENT_KEYS)).select(*DOCUMENT_KEYS, "voucher_number")
-    matched = paid.join(keys, (paid["vendor_name"] == keys["name"])
-                        & (paid["department"] == keys["department"]), "left_semi")
-    out = (matched.groupBy(F.col("vendor_name").alias("name"), "department")
-                  .agg(F.count_distinct("voucher_number").alias("voucher_number")))
-    return out.orderBy("name", "department")
+    paid = drop_null_keys(docs, list(DOCUMENT_KEYS)).withColumnRenamed("vendor_name", "name")
+    counted = paid.groupBy(*EMPLOYEE_KEYS).agg(F.count_distinct("voucher_number").alias("voucher_number"))
+    # An inner join, as the keys are distinct: Spark would move a semi join below the counting.
+    return counted.join(keys, list(EMPLOYEE_KEYS)).orderBy("name", "department")
 
 
 def vouchers_per_person_of(joined: DataFrame) -> DataFrame:
