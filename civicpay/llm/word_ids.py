@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -19,12 +20,35 @@ import regex
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The split pattern of byte-level BPE; concatenated matches give back the text.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words kept in memory before the cache starts anew; some 200 bytes each.
-MOST_WORDS = 300_000
+# Words kept in memory before all but the latest are dropped; some 200 bytes each.
+MOST_WORDS = 200_000
 # Longer words are rare and may be very large, so they are not kept.
 LONGEST_WORD = 64
 # Text that is held as words at a time; these take some ten times its memory.
 CHARS_AT_ONCE = 1_000_000
+# Words sent to the library as one text.
+WORDS_JOINED = 100
+BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
+
+
+@lru_cache(maxsize=1)
+def _word_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """WORDS, and a blank with letters alone, for texts without characters beyond 16 bits.
+
+    With letters, numbers and white space as plain sets of characters the standard module can be
+    used, which is over twice as fast.
+    """
+    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+
+    def members(kind: str) -> str:
+        """The characters of a kind as ranges of a set."""
+        runs = (run for found in regex.findall(f"{kind}+", characters)
+                for run in ([found] if ord(found[-1]) - ord(found[0]) == len(found) - 1 else found))
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+    letters, numbers, white = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    return (re.compile(f" ?[{letters}]++|'(?:[stmd]|re|ve|ll)| ?[{numbers}]++| ?[^{white}{letters}{numbers}]++"
+                       f"|[{white}]+(?![^{white}])|[{white}]+"), re.compile(f" [{letters}]+"))
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -51,6 +75,9 @@ class WordIds:
                          and splitter.get("use_regex") and not splitter.get("add_prefix_space"))
         self.largest = max(self._tokenizer.get_vocab_size(with_added_tokens=True) - 1, 0)
         self._split = regex.compile(WORDS)
+        self._split_16_bits, self._plain = _word_patterns()
+        # Which tokens begin with a blank: byte-level BPE writes it as U+0120.
+        self._opens = np.array([(self._tokenizer.id_to_token(i) or "")[:1] == "\u0120" for i in range(self.largest + 1)])
         # The library cuts texts at added tokens, the longest first, before it looks for words.
         marks = sorted((x["content"] for x in added), key=len, reverse=True)
         self._marks = regex.compile(f"({'|'.join(map(regex.escape, marks)) or '(?!)'})")
@@ -60,6 +87,25 @@ class WordIds:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.
+
+        Words of a blank and letters are joined: the library parts them at their blanks again, and
+        no other token of theirs begins with one.
+        """
+        plain = [word for word in words if self._plain.fullmatch(word) and not self._marks.search(word)]
+        ids = b"".join(self._encode(["".join(plain[i:i + WORDS_JOINED]) for i in range(0, len(plain), WORDS_JOINED)]))
+        starts = (4 * np.flatnonzero(self._opens[np.frombuffer(ids, "<u4")])).tolist()
+        if len(starts) != len(plain):  # the file's tokens do not keep to blanks
+            plain, starts = [], []
+        yield from zip(plain, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)])))
+        others = list(set(words).difference(plain))
+        yield from zip(others, self._encode(others))
+
+    def _find(self, text: str) -> list[str]:
+        """The words of a text without added tokens."""
+        return (self._split if BEYOND_16_BITS.search(text) else self._split_16_bits).findall(text)
+
     def _words(self, text: str) -> Iterator[str]:
         """The words of a text in turn, with each added token as one word."""
         for i, part in enumerate(self._marks.split(text)):
@@ -83,7 +129,7 @@ class WordIds:
                 yield b"".join(self._look_up([part])[0] for part in iter(
                     lambda: list(islice(words, CHARS_AT_ONCE // 8)), []))
             else:
-                block.append(list(self._words(text)) if self._marks.search(text) else self._split.findall(text))
+                block.append(list(self._words(text)) if self._marks.search(text) else self._find(text))
                 size += len(text)
         yield from self._look_up(block)
 
@@ -92,13 +138,13 @@ class WordIds:
         known = self._known
         new = list(set(chain.from_iterable(texts)).difference(known))
         if new:
-            known.update(zip(new, self._encode(new)))
+            known.update(self._encode_words(new))
         found = [b"".join(map(known.__getitem__, words)) for words in texts]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del known[word]
-        if len(known) > MOST_WORDS:
-            known.clear()
+        if len(known) > MOST_WORDS:  # words of the latest texts are likely to come again
+            self._known = {word: known[word] for word in set(chain.from_iterable(texts)).intersection(known)}
         return found
 
 
