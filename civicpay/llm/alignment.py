@@ -31,6 +31,8 @@ from civicpay.llm.word_ids import tokenizer_path
 BLOCK_CHARS = 16_000_000
 # Words of a text that are held as strings at a time.
 WORDS_AT_ONCE = 200_000
+# Different words that are encoded and aligned at a time; their tokens take some kilobytes each.
+WORDS_ALIGNED = 50_000
 # Words sent to a tokenizer as one text.
 WORDS_JOINED = 20
 
@@ -169,25 +171,32 @@ class Words:
         order = np.argsort(odd, kind="stable")  # odd words last, as they are encoded apart
         self.place = np.empty(len(words), np.int32)
         self.place[order] = np.arange(len(words), dtype=np.int32)
-        parts = [[words[i] for i in order[:len(words) - odd.sum()]], [words[i] for i in order[len(words) - odd.sum():]]]
-        sides = [[np.concatenate(x) for x in zip(*(side.encode(part, bool(k)) for k, part in enumerate(parts)))]
-                 for side in (a, b)]
-        self.right = sides[0][2] & sides[1][2]
-        ids_a, ids_b = (ids[np.repeat(self.right, counts)] for ids, counts, _ in sides)
-        self.n_a, self.n_b = (np.where(self.right, counts, 0) for _, counts, _ in sides)
+        stops = [*range(0, n_usual := len(words) - int(odd.sum()), WORDS_ALIGNED), *range(n_usual, len(words), WORDS_ALIGNED)]
+        parts = [self._align([words[i] for i in order[start:stop]], start >= n_usual, a, b)
+                 for start, stop in zip(stops, [*stops[1:], len(words)])]
+        self.right, self.n_a, self.n_b, self.n_groups, links = map(np.concatenate, zip(*(part[:5] for part in parts)))
+        self.groups = [groups for part in parts for groups in part[5]]
+        self.pairs, self.links = np.unique(links, return_inverse=True)
+        self.n_links = self.n_a + self.n_b - self.n_groups
+
+    def _align(self, words: list[str], odd: bool, a: _Side, b: _Side) -> tuple:
+        """Of some words: whether they are spelt right, sizes, all links in turn, and groups as text."""
+        sides = [side.encode(words, odd) for side in (a, b)]
+        right = sides[0][2] & sides[1][2]
+        ids_a, ids_b = (ids[np.repeat(right, counts)] for ids, counts, _ in sides)
+        n_a, n_b = (np.where(right, counts, 0) for _, counts, _ in sides)
         ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
-        groups_a, groups_b = map(np.array, align(ends_a.tolist(), ends_b.tolist()))
-        stops = np.searchsorted(groups_a, np.cumsum(self.n_a), side="right")
-        self.n_groups = np.diff(stops, prepend=0)
-        self.groups = self._as_text((ids_a, ids_b), (groups_a, groups_b), (a.names, b.names))
+        groups_a, groups_b = (np.array(x, np.int64) for x in align(ends_a.tolist(), ends_b.tolist()))
+        n_groups = np.diff(np.searchsorted(groups_a, np.cumsum(n_a), side="right"), prepend=0)
         # Between two neighbouring ends lies the overlap of one token of either side: a link.
         ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
         ends = ends[np.diff(ends, append=-1) != 0]
         links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
-        self.pairs, self.links = np.unique(links, return_inverse=True)
-        self.n_links = self.n_a + self.n_b - self.n_groups
+        return right, n_a, n_b, n_groups, links, self._as_text(
+            (ids_a, ids_b), (groups_a, groups_b), (a.names, b.names), n_a + n_b)
 
-    def _as_text(self, ids, groups, names) -> list[str]:
+    @staticmethod
+    def _as_text(ids, groups, names, sizes_of_words: np.ndarray) -> list[str]:
         """The groups of each word as ``a1,a2|b1;a3|b2,b3``.
 
         Ids of both sides are put in the order of that text, each with the mark that follows it.
@@ -199,7 +208,7 @@ class Words:
             last = np.zeros(len(ids[side]), np.int64)
             last[groups[side] - 1] = 1
             text[np.arange(len(ids[side])) + np.repeat(before[side], sizes)] = names[side][last, ids[side]]
-        text, stops = text.tolist(), np.cumsum(self.n_a + self.n_b).tolist()
+        text, stops = text.tolist(), np.cumsum(sizes_of_words).tolist()
         return ["".join(text[x:y])[:-1] for x, y in zip([0, *stops], stops)]
 
 
