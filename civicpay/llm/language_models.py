@@ -38,6 +38,20 @@ BLOCKS = ("texts array<string>, targets array<boolean>, lengths array<int>, word
           "size long, target_size long")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed, with all their first bytes together, then all second ones and so on.
+
+    Most are small, so the later bytes are long runs of zeros.  The size comes first.
+    """
+    data = np.ascontiguousarray(numbers.view("u1").reshape(-1, numbers.itemsize).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents; their tokens are places in the block's list of different words."""
     schema = pa.schema([("texts", pa.list_(pa.string())), ("targets", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
@@ -48,7 +62,7 @@ def _encode(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         # A word's id is a 64-bit digest, the same in every block.
         words = np.frombuffer(b"".join(blake2b(word.encode(), digest_size=8).digest() for word in places), "<i8")
         lengths = [len(x) for x in tokens]
-        row = (texts, targets, lengths, words, b"".join(x.tobytes() for x in tokens), sum(lengths),
+        row = (texts, targets, lengths, words, _packed(np.concatenate(tokens)), sum(lengths),
                sum(n for n, is_target in zip(lengths, targets) if is_target))
         return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, schema.types)], schema=schema)
 
@@ -77,7 +91,7 @@ class _Block:
 
     def __init__(self, block: dict[str, pa.Scalar], slices: int):
         words = np.append(np.asarray(block["words"].values), START).view(np.uint64)
-        tokens = np.frombuffer(block["tokens"].as_py(), "<u4").astype(np.int64)
+        tokens = _unpacked(block["tokens"].as_py(), "<u4").astype(np.int64)
         self.lengths = np.asarray(block["lengths"].values).astype(np.int64)
         self.is_target = np.repeat(block["targets"].values.to_numpy(zero_copy_only=False).astype(bool), self.lengths)
         self.starts = (np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]
@@ -88,9 +102,10 @@ class _Block:
         self.tokens, self.n_words = tokens, len(words)
         mixed = (words[self.context] * np.uint64(0x9E3779B97F4A7C15) + words[self.word]) * np.uint64(0xC2B2AE3D27D4EB4F)
         self.keys = np.concatenate([words, mixed ^ mixed >> np.uint64(32)])
-        place = self.keys % np.uint64(slices)
-        self.order = np.argsort(place, kind="stable")
-        self.edges = np.searchsorted(place[self.order], np.arange(slices + 1, dtype=np.uint64))
+        # Slices are ranges of keys, so that keys are sent in order, as their small differences.
+        self.order = np.argsort(self.keys, kind="stable")
+        starts = np.array([(i << 64) // slices for i in range(slices)], np.uint64)
+        self.edges = np.append(np.searchsorted(self.keys[self.order], starts), len(self.keys))
 
     def counts(self) -> np.ndarray:
         """Occurrences in all documents and in target documents of the block, key by key."""
@@ -113,7 +128,7 @@ def _send(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.RecordB
         for row in _rows(batch):
             block = _Block(row, slices)
             keys, counts = block.keys[block.order], block.counts()[:, block.order].astype("<u4")
-            sent = [(s, row["block"].as_py(), keys[i:j].tobytes(), counts[:, i:j].tobytes())
+            sent = [(s, row["block"].as_py(), _packed(np.diff(keys[i:j], prepend=np.uint64(0))), _packed(counts[:, i:j].ravel()))
                     for s, (i, j) in enumerate(zip(block.edges[:-1], block.edges[1:])) if i < j]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(zip(*sent), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
@@ -122,13 +137,13 @@ def _send(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.RecordB
 
 def _add(sent: pa.Table) -> pa.Table:
     """Add up one slice; every block gets the totals of the keys that it sent, in its order."""
-    keys = [np.frombuffer(x.as_py(), "<u8") for x in sent["keys"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4").reshape(2, -1) for x in sent["counts"]], axis=1)
+    keys = [np.cumsum(_unpacked(x.as_py(), "<u8"), dtype=np.uint64) for x in sent["keys"]]
+    counts = np.concatenate([_unpacked(x.as_py(), "<u4").reshape(2, -1) for x in sent["counts"]], axis=1)
     place = np.unique(np.concatenate(keys), return_inverse=True)[1]
     totals = np.array([np.bincount(place, x)[place] for x in counts]).astype("<i8")
     parts = np.split(totals, np.cumsum([len(x) for x in keys])[:-1], axis=1)
     return pa.table({"block": sent["block"], "slice": sent["slice"],
-                     "totals": pa.array([x.tobytes() for x in parts], pa.binary())})
+                     "totals": pa.array([_packed(x.ravel()) for x in parts], pa.binary())})
 
 
 def _losses(blocks: pa.Table, totals: pa.Table, slices: int, size: int, target_size: int) -> pa.Table:
@@ -137,7 +152,7 @@ def _losses(blocks: pa.Table, totals: pa.Table, slices: int, size: int, target_s
     block = _Block(row, slices)
     counts = np.empty((2, len(block.keys)))
     counts[:, block.order] = np.concatenate(
-        [np.frombuffer(x.as_py(), "<i8").reshape(2, -1) for x in totals.sort_by("slice")["totals"]], axis=1)
+        [_unpacked(x.as_py(), "<i8").reshape(2, -1) for x in totals.sort_by("slice")["totals"]], axis=1)
     usual = counts[0, :block.n_words] / max(size, 1)
     # The background counts are scaled to the size of the target, so that smoothing weighs alike.
     if target_size:
