@@ -171,7 +171,7 @@ class Words:
         order = np.argsort(odd, kind="stable")  # odd words last, as they are encoded apart
         self.place = np.empty(len(words), np.int32)
         self.place[order] = np.arange(len(words), dtype=np.int32)
-        stops = [*range(0, n_usual := len(words) - int(odd.sum()), WORDS_ALIGNED), *range(n_usual, len(words), WORDS_ALIGNED)]
+        stops = [*range(0, n_usual := len(words) - int(odd.sum()), WORDS_ALIGNED), *range(n_usual, len(words), WORDS_ALIGNED)] or [0]
         parts = [self._align([words[i] for i in order[start:stop]], start >= n_usual, a, b)
                  for start, stop in zip(stops, [*stops[1:], len(words)])]
         self.right, self.n_a, self.n_b, self.n_groups, links = map(np.concatenate, zip(*(part[:5] for part in parts)))
@@ -202,7 +202,7 @@ class Words:
         Ids of both sides are put in the order of that text, each with the mark that follows it.
         """
         text = np.empty(len(ids[0]) + len(ids[1]), object)
-        before = np.concatenate([[0], groups[1][:-1]]), groups[0]  # ids of the other side before a group's own
+        before = np.concatenate([[0], groups[1]])[:-1], groups[0]  # ids of the other side before a group's own
         for side in (0, 1):
             sizes = np.diff(groups[side], prepend=0)
             last = np.zeros(len(ids[side]), np.int64)

@@ -100,6 +100,21 @@ def test_groups_are_the_text_of_whole_encodings(documents):
     assert alignment.score_alignment(documents([])).count() == 0
 
 
+def test_words_are_aligned_in_parts(monkeypatch):
+    sides = alignment._sides(tokenizer_path(), model_path())
+    words, odd = ["theand", "", "ofertiatti", "a b", "zuschökeit", "▁x", "1234567", "漢字", "end"], {"", "a b", "▁x"}
+    whole = alignment.Words(words, odd, *sides)
+    sizes = []
+    for side in sides:
+        monkeypatch.setattr(side, "encode", lambda part, odd, plain=side.encode: sizes.append(len(part)) or plain(part, odd))
+    monkeypatch.setattr(alignment, "WORDS_ALIGNED", 2)
+    parts = alignment.Words(words, odd, *sides)
+    assert max(sizes) == 2 and parts.groups == whole.groups
+    for name in ("place", "right", "n_a", "n_b", "n_groups", "n_links", "pairs", "links"):
+        assert getattr(parts, name).tolist() == getattr(whole, name).tolist(), name
+    assert alignment.Words([], set(), *sides).groups == []
+
+
 def test_aligned_ends_are_the_common_ones():
     draw = random.Random(6)
     for size in [1, 2, 3, 17, 64, 65, 400] * 20:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from civicpay.llm import packing, pieces, token_files
-from civicpay.llm.word_ids import tokenizer_path, word_ids
+from civicpay.llm.word_ids import WordIds, tokenizer_path, word_ids
 
 ROWS = [(5, "A first text.\n\n  Two  blanks."), (1, None), (2, ""), (3, "日本語 🎉 naïve\t<|endoftext|> it's 12"),
         (9, "word " * 7000), (9, "word " * 7000), (None, "no id"), (-4, "x" * 3000)]
@@ -28,6 +28,21 @@ def test_word_by_word_ids_equal_whole_text_ids():
         assert np.frombuffer(ids, "<u4").tolist() == reference_ids(text)
 
 
+def test_new_words_are_sent_together_and_a_full_cache_changes_nothing(monkeypatch):
+    # Made-up words, some with signs, numbers or characters beyond 16 bits.
+    texts = [" ".join(f"{a}{b}{c}" for b in "aeiouäñ" for c in ("nd", "st", "çê", "9", "'s", "-x")) for a in "bcdfghklm😀𝒜"]
+    sent = []
+    encoder = WordIds(tokenizer_path())
+    plain = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: sent.extend(parts) or plain(parts))
+    first = list(encoder.encode(texts))
+    assert len(sent) < len(encoder._known) / 2
+    monkeypatch.setattr("civicpay.llm.word_ids.MOST_WORDS", 20)
+    monkeypatch.setattr("civicpay.llm.word_ids.CHARS_AT_ONCE", 400)
+    assert first == list(encoder.encode(texts)) == [np.array(reference_ids(text), "<u4").tobytes() for text in texts]
+    assert len(encoder._known) < 200
+
+
 def test_pieces_lead_back_to_the_text(documents):
     encoder = pieces.piece_encoder(pieces.model_path())
     found = pieces.encode_pieces(documents(ROWS)).collect()
