@@ -20,7 +20,7 @@ import regex
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The split pattern of byte-level BPE; concatenated matches give back the text.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words kept in memory before all but the latest are dropped; some 200 bytes each.
+# Words kept in memory before all that did not come again are dropped; some 200 bytes each.
 MOST_WORDS = 200_000
 # Longer words are rare and may be very large, so they are not kept.
 LONGEST_WORD = 64
@@ -33,7 +33,7 @@ BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 @lru_cache(maxsize=1)
 def _word_patterns() -> tuple[re.Pattern, re.Pattern]:
-    """WORDS, and a blank with letters alone, for texts without characters beyond 16 bits.
+    """WORDS, and lines of a blank with letters alone, for texts without characters beyond 16 bits.
 
     With letters, numbers and white space as plain sets of characters the standard module can be
     used, which is over twice as fast.
@@ -48,7 +48,7 @@ def _word_patterns() -> tuple[re.Pattern, re.Pattern]:
 
     letters, numbers, white = map(members, (r"\p{L}", r"\p{N}", r"\s"))
     return (re.compile(f" ?[{letters}]++|'(?:[stmd]|re|ve|ll)| ?[{numbers}]++| ?[^{white}{letters}{numbers}]++"
-                       f"|[{white}]+(?![^{white}])|[{white}]+"), re.compile(f" [{letters}]+"))
+                       f"|[{white}]+(?![^{white}])|[{white}]+"), re.compile(f"^ [{letters}]++$", re.MULTILINE))
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -81,7 +81,10 @@ class WordIds:
         # The library cuts texts at added tokens, the longest first, before it looks for words.
         marks = sorted((x["content"] for x in added), key=len, reverse=True)
         self._marks = regex.compile(f"({'|'.join(map(regex.escape, marks)) or '(?!)'})")
+        # Whether an added token is of letters and blanks, and so could be part of a plain word.
+        self._plain_marks = any(self._plain.search(f" {mark.replace(' ', '')}a") for mark in marks)
         self._known: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -93,7 +96,10 @@ class WordIds:
         Words of a blank and letters are joined: the library parts them at their blanks again, and
         no other token of theirs begins with one.
         """
-        plain = [word for word in words if self._plain.fullmatch(word) and not self._marks.search(word)]
+        # No word holds a line feed beside letters, so each line is one word or part of white space.
+        plain = self._plain.findall("\n".join(words))
+        if self._plain_marks:
+            plain = [word for word in plain if not self._marks.search(word)]
         ids = b"".join(self._encode(["".join(plain[i:i + WORDS_JOINED]) for i in range(0, len(plain), WORDS_JOINED)]))
         starts = (4 * np.flatnonzero(self._opens[np.frombuffer(ids, "<u4")])).tolist()
         if len(starts) != len(plain):  # the file's tokens do not keep to blanks
@@ -136,15 +142,18 @@ class WordIds:
     def _look_up(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts given as words; new words go to the library together."""
         known = self._known
-        new = list(set(chain.from_iterable(texts)).difference(known))
+        words = set(chain.from_iterable(texts))
+        new = list(words.difference(known))
+        self._again.update(words.difference(new))
         if new:
             known.update(self._encode_words(new))
-        found = [b"".join(map(known.__getitem__, words)) for words in texts]
+        found = [b"".join(map(known.__getitem__, text)) for text in texts]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del known[word]
-        if len(known) > MOST_WORDS:  # words of the latest texts are likely to come again
-            self._known = {word: known[word] for word in set(chain.from_iterable(texts)).intersection(known)}
+        if len(known) > MOST_WORDS:  # most words come once; those that came again are likely to do so once more
+            self._known = {word: known[word] for word in self._again.intersection(known)}
+            self._again = set()
         return found
 
 

@@ -43,6 +43,18 @@ def test_new_words_are_sent_together_and_a_full_cache_changes_nothing(monkeypatc
     assert len(encoder._known) < 200
 
 
+def test_a_full_cache_keeps_the_words_that_came_again(monkeypatch):
+    monkeypatch.setattr("civicpay.llm.word_ids.MOST_WORDS", 20)
+    encoder, sent = WordIds(tokenizer_path()), []
+    plain = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: sent.extend(words) or plain(words))
+    rare = " ".join(a + b for a in "bcdfg" for b in ("and", "est", "ing", "oro", "umi"))
+    texts = ["a garden", "a garden", rare, "a garden"]
+    found = [next(encoder.encode([text])) for text in texts]
+    assert found == [np.array(reference_ids(text), "<u4").tobytes() for text in texts]
+    assert sent.count(" garden") == 1 and len(encoder._known) <= 20
+
+
 def test_pieces_lead_back_to_the_text(documents):
     encoder = pieces.piece_encoder(pieces.model_path())
     found = pieces.encode_pieces(documents(ROWS)).collect()
