@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -50,6 +51,19 @@ def test_stages_keep_columns_and_clean_documents(spark, folder):
     assert sorted(r.ids_crc32 for r in again.collect()) == sorted(r.ids_crc32 for r in packed.collect())
 
 
+def test_python_processes_get_few_documents_at_a_time(spark, folder):
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    try:
+        for given, used in ((10_000, corpus_pipeline.ROWS_AT_ONCE), (0, corpus_pipeline.ROWS_AT_ONCE), (50, 50)):
+            spark.conf.set(rows, given)
+            docs = corpus_pipeline.drop_near_copies(spark, spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text"), folder)
+            sizes = docs.mapInPandas(lambda batches: (pd.DataFrame({"size": [len(b)]}) for b in batches), "size long").collect()
+            assert 0 < max(r.size for r in sizes) <= used
+    finally:
+        spark.conf.set(rows, before)
+
+
 def test_rows_are_dropped_where_they_are(spark):
     rows = stored(numbered(spark.range(1000).repartition(7), "_row"), "test_rows")
     kept = without_rows(rows, rows.filter("id % 3 = 0"))
