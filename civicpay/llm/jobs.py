@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from civicpay.llm import (
     alignment, exact_copies, language_models, main_text, near_copies, packing, pieces, secrets, token_files, top_k,
     toxicity, trie, warc)
-from civicpay.operators.joins import mark_possible_matches
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,12 +80,9 @@ def document_likeness(spark: SparkSession, folder: str) -> DataFrame:
     Labels of held-out documents are not used, so that the scores can be judged on them.
     """
     good = _table(spark, folder, "labels").filter((F.col("quality") == 1) & ~toxicity.held_out()).select(
-        F.col("doc_id").cast("long"), F.lit(True).alias("is_target")).distinct()
-    docs = mark_possible_matches(_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text"), good, ["doc_id"], "labelled")
-    # Only texts that may have a label are sent through the join.
-    docs = docs.filter("labelled").drop("labelled").join(good, "doc_id", "left").unionByName(
-        docs.filter("not labelled").drop("labelled").withColumn("is_target", F.lit(None).cast("boolean")))
-    return language_models.score_likeness(docs).select(
+        F.col("doc_id").cast("long"))
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    return language_models.score_likeness(docs, targets=good).select(
         "doc_id", toxicity.held_out().alias("held_out"), "n_tokens", "target_loss", "background_loss", "score")
 
 

@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 from civicpay.llm.common import adding, join_counted, numbered, stored, whole_text
+from civicpay.operators.joins import mark_possible_matches
 
 # Scripts written without spaces count by character, and so do signs.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
@@ -167,17 +168,27 @@ def _losses(blocks: pa.Table, totals: pa.Table, slices: int, size: int, target_s
     return pa.table({"_text": row["texts"].values, "n_tokens": block.lengths, "background_loss": means[0], "target_loss": means[1]})
 
 
-@adding("n_tokens", "target_loss", "background_loss", "score", needs=("text", "is_target"))
-def score_likeness(docs: DataFrame, block: int = BLOCK) -> DataFrame:
+def _mark_targets(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add is_target; only texts that may belong to a target are sent through the join."""
+    docs = mark_possible_matches(docs, targets, ["doc_id"], "possible")
+    found = targets.select("doc_id", F.lit(True).alias("is_target")).distinct()
+    return docs.filter("possible").drop("possible").join(found, "doc_id", "left").unionByName(
+        docs.filter("not possible").drop("possible").withColumn("is_target", F.lit(None).cast("boolean")))
+
+
+@adding("n_tokens", "target_loss", "background_loss", "score", needs=("doc_id", "text", "is_target"))
+def score_likeness(docs: DataFrame, block: int = BLOCK, targets: DataFrame | None = None) -> DataFrame:
     """Add n_tokens, both models' loss per word, and their difference ``score`` to ``docs``.
 
-    ``docs`` has text and is_target, which marks the target documents.  Higher scores are closer
-    to the target.  An empty or missing text scores 0, as does everything if
+    ``docs`` has text and is_target, which marks the target documents, or doc_id if ``targets``
+    lists their ids in a column of that name and type.  Higher scores are closer to the target.  An empty or missing text scores 0, as does everything if
     there is no target.  Every row stays.  ``block`` is how many words are worked on at a time.
     """
     # Losses depend on the text alone, so its digest leads them back to the rows.
-    docs = docs.withColumn("_text", F.md5(whole_text().cast("binary")))
-    blocks = stored(numbered(docs.select("_text", F.coalesce("is_target", F.lit(False)), whole_text())
+    digest = F.md5(whole_text().cast("binary")).alias("_text")
+    # The join with the targets' ids is for counting only: the rows returned need no text from it.
+    marked = docs if targets is None else _mark_targets(docs.select("doc_id", "text"), targets)
+    blocks = stored(numbered(marked.select(digest, F.coalesce("is_target", F.lit(False)), whole_text())
                              .mapInArrow(lambda batches: _encode(batches, block), BLOCKS), "block"), "likeness")
     n_blocks, size, target_size = blocks.agg(F.count("*"), *(F.coalesce(F.sum(x), F.lit(0)) for x in ("size", "target_size"))).first()
     slices = max(LEAST_SLICES, n_blocks // 2)
@@ -189,4 +200,4 @@ def score_likeness(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     names = ("n_tokens", "background_loss", "target_loss")
     by_text = stored(losses.groupBy("_text").agg(F.count("*").alias("_copies"), *(F.first(x).alias(x) for x in names)), "likeness")
     difference = F.col("background_loss") - F.col("target_loss") if target_size else F.lit(0.0)
-    return join_counted(docs, by_text, "_text", "_copies").withColumn("score", difference)
+    return join_counted(docs.withColumn("_text", digest), by_text, "_text", "_copies").withColumn("score", difference)
