@@ -43,6 +43,29 @@ def test_new_words_are_sent_together_and_a_full_cache_changes_nothing(monkeypatc
     assert len(encoder._known) < 200
 
 
+def test_new_words_without_a_blank_are_sent_together_too(monkeypatch):
+    encoder, sent = WordIds(tokenizer_path()), []
+    plain = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: sent.extend(parts) or plain(parts))
+    # Made-up words at the start of lines, in signs and in a script without blanks.
+    text = "\n".join(a + b + c for a in "BCDFGÄ漢字(" for b in "aeiou仮" for c in ("nd", "st;", "名", "\u3000x"))
+    assert next(encoder.encode([text])) == np.array(reference_ids(text), "<u4").tobytes()
+    assert 0 < len(sent) < len(encoder._known) / 20
+
+
+def test_words_are_split_as_the_library_does(monkeypatch):
+    draw = np.random.default_rng(7)
+    # Made-up texts of characters that are easily taken for another kind.
+    signs = [*" \n\t'-1a", "  ", "\u3000", "\x1c", "\x85", "\0", "'s", "'ll", "'v", "ve", "Word", "é", "e\u0301", "日本", "½", "🎉", "𝒜",
+             "\U000328f6", "\U000323b0", "\uffff", "<|endoftext|>", "<|"]
+    texts = ["".join(draw.choice(signs, n)) for n in draw.integers(0, 14, 5000)]
+    texts.append("".join(draw.choice(signs, 3000)))
+    expected = [np.array(reference_ids(text), "<u4").tobytes() for text in texts[-300:]]
+    assert list(word_ids(tokenizer_path()).encode(texts))[-300:] == expected
+    monkeypatch.setattr("civicpay.llm.word_ids.CHARS_AT_ONCE", 50)  # the long text is cut
+    assert list(word_ids(tokenizer_path()).encode(texts[-300:])) == expected
+
+
 def test_a_full_cache_keeps_the_words_that_came_again(monkeypatch):
     monkeypatch.setattr("civicpay.llm.word_ids.MOST_WORDS", 20)
     encoder, sent = WordIds(tokenizer_path()), []
