@@ -80,11 +80,12 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     opens[short[:, 1]] = True
 
     starts, data = np.flatnonzero(opens), joined.encode()
+    before = np.searchsorted(starts, ends)
     if len(data) > len(joined):  # from characters to bytes
         places = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         starts = np.append(places, len(data))[starts]
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype("<i4")), pa.py_buffer(data))
-    return words, np.cumsum(opens)[ends] - 1
+    return words, before
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
